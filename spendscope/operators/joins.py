@@ -1,0 +1,18 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup table, in rows, that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast only after checking the table's size.
+
+    Counting a lookup table is cheap next to shuffling the fact table; a
+    table above the limit is joined by a regular shuffle join instead.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
