@@ -69,13 +69,13 @@ def publish_features(clean: DataFrame, root: str) -> DataFrame:
 
 def clean_billing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean the raw feed and publish it as billing_clean; returns the table."""
-    return publish_clean(tables.billing_raw(spark, sf_dir), store.output_root(spark))
+    return publish_clean(tables.billing_raw(spark, sf_dir), store.dataset_root(spark, sf_dir))
 
 
 def build_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Add rolling per-resource signals to the clean rows and publish
     billing_features; returns the table."""
-    return publish_features(clean_rows(spark, sf_dir), store.output_root(spark))
+    return publish_features(clean_rows(spark, sf_dir), store.dataset_root(spark, sf_dir))
 
 
 def cleaning_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -87,14 +87,14 @@ def quarantine_bad_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Raw rows cleaning or features cannot use, with the reason; published
     as billing_quarantine beside billing_clean."""
     rows = cleanse.quarantine_bad_rows(tables.billing_raw(spark, sf_dir))
-    return store.publish(rows, store.output_root(spark), "billing_quarantine")
+    return store.publish(rows, store.dataset_root(spark, sf_dir), "billing_quarantine")
 
 
 def dedupe_billing_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw feed with exact re-deliveries removed; published as
     billing_deduped."""
     rows = cleanse.dedupe_billing_feed(tables.billing_raw(spark, sf_dir))
-    return store.publish(rows, store.output_root(spark), "billing_deduped")
+    return store.publish(rows, store.dataset_root(spark, sf_dir), "billing_deduped")
 
 
 def duplicate_resource_days(spark: SparkSession, sf_dir: str) -> DataFrame:

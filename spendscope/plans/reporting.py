@@ -47,7 +47,7 @@ def publish_reports(features: DataFrame, root: str) -> DataFrame:
 def build_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refresh resources, daily_costs, monthly_summary and waste_summary from
     the feature rows in one run; one row per table with its row count."""
-    root = store.output_root(spark)
+    root = store.dataset_root(spark, sf_dir)
     feats = store.publish(feature_rows(spark, sf_dir), root, "billing_features")
     return publish_reports(feats, root)
 

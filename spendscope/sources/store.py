@@ -105,3 +105,13 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     if version is None:
         raise FileNotFoundError(f"table {name} has not been published under {root}")
     return spark.read.parquet(f"{root}/{name}/version={version}")
+
+
+def dataset_root(spark: SparkSession, folder: str) -> str:
+    """Output folder for jobs over one input folder: the output root plus a
+    tag naming the folder, so runs over different inputs never mix."""
+    import hashlib
+
+    base = folder.rstrip("/").rsplit("/", 1)[-1] or "data"
+    tag = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:8]
+    return f"{output_root(spark)}/{base}-{tag}"
