@@ -93,7 +93,9 @@ def _monthly_aggs(distinct_resources: Column) -> list[Column]:
     ]
 
 
-def _monthly_finish(agg: DataFrame) -> DataFrame:
+def monthly_finish(agg: DataFrame) -> DataFrame:
+    """Monthly summary columns from exact partial sums and the distinct
+    resource count."""
     total = exact_sum(F.col("_cost"), 4)
     waste = exact_sum(F.col("_waste"), 4)
     return agg.select(
@@ -112,7 +114,7 @@ def monthly_summary(clean: DataFrame) -> DataFrame:
     company, provider and service, with the waste share."""
     rows = clean.where(_not_null(*MONTHLY_KEYS))
     agg = rows.groupBy(*MONTHLY_KEYS).agg(*_monthly_aggs(F.count_distinct("resource_id")))
-    return _monthly_finish(agg)
+    return monthly_finish(agg)
 
 
 def monthly_summary_approx(clean: DataFrame, lg_config_k: int = 14) -> DataFrame:
@@ -126,7 +128,7 @@ def monthly_summary_approx(clean: DataFrame, lg_config_k: int = 14) -> DataFrame
     rows = clean.where(_not_null(*MONTHLY_KEYS))
     sketch = F.hll_sketch_estimate(F.hll_sketch_agg(F.col("resource_id"), lg_config_k))
     agg = rows.groupBy(*MONTHLY_KEYS).agg(*_monthly_aggs(sketch))
-    return _monthly_finish(agg)
+    return monthly_finish(agg)
 
 
 def company_monthly_waste(clean: DataFrame) -> DataFrame:

@@ -64,6 +64,8 @@ def publish(
     name: str,
     partition_by: list[str] | None = None,
     sort_within: list[str] | None = None,
+    fmt: str = "parquet",
+    options: dict | None = None,
 ) -> DataFrame:
     """Write ``df`` as a new version of table ``name`` and make it current.
 
@@ -72,17 +74,29 @@ def publish(
     """
     spark = df.sparkSession
     version = new_version()
-    path = f"{root}/{name}/version={version}"
+    path = version_path(root, name, version)
     out = df
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
-    writer = out.write.mode("errorifexists")
+    writer = out.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.save(path)
+    mark_published(spark, root, name, version)
+    reader = spark.read.format(fmt).options(**(options or {}))
+    if fmt != "parquet" or not partition_by:
+        reader = reader.schema(df.schema)
+    return reader.load(path)
+
+
+def version_path(root: str, name: str, version: str) -> str:
+    return f"{root}/{name}/version={version}"
+
+
+def mark_published(spark: SparkSession, root: str, name: str, version: str) -> None:
+    """Make a fully written version the current one."""
     marker = spark.range(1).select(F.lit(version).alias("published"))
     marker.coalesce(1).write.mode("errorifexists").parquet(f"{root}/{name}/_published/version={version}")
-    return spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
 
 
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
