@@ -86,7 +86,8 @@ def publish(
     reader = spark.read.format(fmt).options(**(options or {}))
     if fmt != "parquet" or not partition_by:
         reader = reader.schema(df.schema)
-    return reader.load(path)
+    # Partition columns come back last; keep the written column order.
+    return reader.load(path).select(*df.columns)
 
 
 def version_path(root: str, name: str, version: str) -> str:
