@@ -148,9 +148,14 @@ def stream_monthly_summary(
             F.sum(scaled(mem, 2)).alias("_mem"),
             F.count(mem).alias("_nmem"),
         )
-        partial.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{out}/monthly_partials")
+        # Month folders let the refresh below read only the touched months.
+        partial.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("year", "month").parquet(
+            f"{out}/monthly_partials"
+        )
         pairs = batch.where(F.col("resource_id").isNotNull()).select(*reports.MONTHLY_KEYS, "resource_id").distinct()
-        pairs.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{out}/monthly_resources")
+        pairs.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("year", "month").parquet(
+            f"{out}/monthly_resources"
+        )
         touched = partial.select(*reports.MONTHLY_KEYS)
         fresh = read_monthly_summary(spark, out).join(touched, reports.MONTHLY_KEYS, "left_semi")
         fresh.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{out}/monthly_updates")
