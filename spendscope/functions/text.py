@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 # month and day. Other spellings (slashes, day first, padding) are rejected.
 BILLING_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
-# Leading or trailing Unicode white space (tabs, newlines, no-break spaces).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form
+# feed, carriage return, space, next line, no-break space, ogham space mark,
+# en quad through hair space, line separator, paragraph separator, narrow
+# no-break space, medium mathematical space and ideographic space.
+UNICODE_WHITE_SPACE = (
+    "\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def parse_billing_date(c) -> Column:
@@ -21,6 +28,9 @@ def parse_billing_date(c) -> Column:
 
 
 def normalise_text(c) -> Column:
-    """Strip leading and trailing Unicode white space and lower-case."""
+    """Strip leading and trailing Unicode white space and lower-case.
+
+    A character-set trim, not a regular expression: it scans each end once.
+    """
     x = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.regexp_replace(x, _EDGE_SPACE, ""))
+    return F.lower(F.trim(x, F.lit(UNICODE_WHITE_SPACE)))
