@@ -3,11 +3,18 @@
 All windows share one partitioning by resource, so the whole feature stage
 costs a single shuffle of the clean rows; the monthly total uses a finer
 partition key and re-sorts within the same partitions.
+
+A resource with very many lines (a hot key, for example a line delivered
+over and over) would put all of them in one window task. Such resources are
+found first with a cheap count and take a split plan instead: their lines
+are range-sorted across tasks, numbered globally, cut into fixed-size
+chunks, and each chunk carries the 29 lines before it as a halo, so every
+trailing window of up to 30 lines is complete inside one chunk.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope import schemas
@@ -16,6 +23,18 @@ from spendscope.functions import clip, exact_mean, exact_sum, flag, half_even, s
 # Rows are ordered by day, then feed line id, within each resource.
 _ORDER = ["date", "line_id"]
 
+# A resource with more lines than this takes the split plan. A resource
+# bills about one line a day, so only runaway keys reach it; the number of
+# such resources is at most the row count divided by this, which bounds the
+# broadcast list of hot resources.
+HOT_RESOURCE_ROWS = 5_000_000
+# Lines per chunk of a hot resource in the split plan.
+CHUNK_ROWS = 1_000_000
+# The longest trailing window, in lines.
+LONGEST_WINDOW = 30
+# monotonically_increasing_id keeps the partition index above bit 33.
+_PARTITION_SHIFT = 33
+
 
 def resource_window(rows: int):
     """The current row and up to ``rows - 1`` preceding rows of a resource."""
@@ -29,7 +48,9 @@ def add_zero_request_flag(df: DataFrame) -> DataFrame:
     return df.withColumn("zero_request_flag", flag(F.col("get_requests") == F.lit(0)))
 
 
-def build_features(clean: DataFrame) -> DataFrame:
+def build_features(
+    clean: DataFrame, hot_rows: int = HOT_RESOURCE_ROWS, chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
     """Add the 15 feature columns to clean rows that name a resource.
 
     Rolling means are exact on the fixed-point inputs (costs have four
@@ -37,22 +58,103 @@ def build_features(clean: DataFrame) -> DataFrame:
     do not depend on how rows were partitioned or summed.
     """
     df = clean.where(F.col("resource_id").isNotNull())
-    w7, w30 = resource_window(7), resource_window(30)
+    hot = hot_resources(df, hot_rows)
+    if hot.limit(1).count() == 0:
+        month = Window.partitionBy("resource_id", "year", "month")
+        monthly = exact_sum(F.sum(_cost_s()).over(month), 4)
+        return _finish(_window_signals(df, resource_window(7), resource_window(30), monthly))
+    # At most (rows / hot_rows) resources: a proven bound for the broadcast.
+    hot = F.broadcast(hot)
+    plain = df.join(hot, "resource_id", "left_anti")
     month = Window.partitionBy("resource_id", "year", "month")
+    monthly = exact_sum(F.sum(_cost_s()).over(month), 4)
+    cool = _window_signals(plain, resource_window(7), resource_window(30), monthly)
+    split = _split_signals(df.join(hot, "resource_id", "left_semi"), chunk_rows)
+    return _finish(cool.unionByName(split))
+
+
+def hot_resources(rows: DataFrame, hot_rows: int = HOT_RESOURCE_ROWS) -> DataFrame:
+    """Resources with more than ``hot_rows`` lines (a partial-aggregated
+    count of one column)."""
+    counts = rows.groupBy("resource_id").agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") > F.lit(hot_rows)).select("resource_id")
 
-    cost, hours = F.col("cost_usd"), F.col("usage_hours")
-    cpu, mem = F.col("cpu_utilisation"), F.col("memory_utilisation")
-    cost_s, cpu_s, mem_s = scaled(cost, 4), scaled(cpu, 2), scaled(mem, 2)
 
-    stage = df.select(
+def _cost_s() -> Column:
+    return scaled(F.col("cost_usd"), 4)
+
+
+def _window_signals(df: DataFrame, w7, w30, monthly: Column) -> DataFrame:
+    """The window columns over the given trailing windows."""
+    cost, cpu, mem = F.col("cost_usd"), F.col("cpu_utilisation"), F.col("memory_utilisation")
+    cost_s, cpu_s, mem_s = _cost_s(), scaled(cpu, 2), scaled(mem, 2)
+    return df.select(
         "*",
         exact_mean(F.sum(cost_s).over(w7), F.count(cost).over(w7), 4, 4).alias("rolling_7d_cost"),
         exact_mean(F.sum(cost_s).over(w30), F.count(cost).over(w30), 4, 4).alias("rolling_30d_cost"),
         exact_mean(F.sum(cpu_s).over(w7), F.count(cpu).over(w7), 2, 2).alias("cpu_7d_avg"),
         exact_mean(F.sum(mem_s).over(w7), F.count(mem).over(w7), 2, 2).alias("mem_7d_avg"),
         F.sum(flag(F.col("get_requests") == F.lit(0))).over(w7).cast("int").alias("zero_req_7d_sum"),
-        F.coalesce(exact_sum(F.sum(cost_s).over(month), 4), F.lit(0.0)).alias("monthly_cost"),
+        F.coalesce(monthly, F.lit(0.0)).alias("monthly_cost"),
+    )
+
+
+def _split_signals(hot_rows: DataFrame, chunk_rows: int) -> DataFrame:
+    """Window columns of hot resources, computed chunk by chunk.
+
+    The lines are range-sorted by resource, day, line id and a tie-breaker,
+    so one resource spreads over many tasks. The sorted lines are written to
+    the checkpoint folder, which fixes their partition sizes; each line's
+    global position is its partition's offset plus its index inside the
+    partition. Chunks of ``chunk_rows`` positions, each with the
+    ``LONGEST_WINDOW - 1`` lines before it as a halo, are windowed
+    separately; halo lines only serve as preceding rows and are dropped.
+    The monthly total is an aggregation joined back, not a window.
+    """
+    if chunk_rows < LONGEST_WINDOW:
+        raise ValueError(f"chunk_rows must be at least {LONGEST_WINDOW}")
+    from spendscope.sources import store
+
+    spark = hot_rows.sparkSession
+    store.ensure_checkpoint_dir(spark)
+    keyed = hot_rows.withColumn("_tie", F.monotonically_increasing_id())
+    ordered = (
+        keyed.orderBy("resource_id", *_ORDER, "_tie")
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .drop("_tie")
+        .checkpoint(eager=True)
     )
+    pid = F.shiftright(F.col("_mid"), _PARTITION_SHIFT)
+    sizes = ordered.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition of the sorted lines: a proven bound.
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    index = F.col("_mid").bitwiseAND(F.lit((1 << _PARTITION_SHIFT) - 1))
+    placed = (
+        ordered.withColumn("_pid", pid)
+        .join(F.broadcast(offsets), "_pid")
+        .withColumn("_gpos", F.col("_off") + index)
+        .drop("_pid", "_off", "_mid")
+    )
+    chunk = F.floor(F.col("_gpos") / F.lit(chunk_rows)).cast("long")
+    own = placed.withColumns({"_chunk": chunk, "_halo": F.lit(False)})
+    halo = placed.where(F.col("_gpos") % F.lit(chunk_rows) >= F.lit(chunk_rows - (LONGEST_WINDOW - 1))).withColumns(
+        {"_chunk": chunk + F.lit(1), "_halo": F.lit(True)}
+    )
+    months = hot_rows.groupBy("resource_id", "year", "month").agg(F.sum(_cost_s()).alias("_msum"))
+    framed = own.unionByName(halo).join(months, ["resource_id", "year", "month"], "left")
+
+    def trailing(rows: int):
+        return Window.partitionBy("resource_id", "_chunk").orderBy("_gpos").rowsBetween(-(rows - 1), 0)
+
+    out = _window_signals(framed, trailing(7), trailing(30), exact_sum(F.col("_msum"), 4))
+    return out.where(~F.col("_halo")).drop("_gpos", "_chunk", "_halo", "_msum")
+
+
+def _finish(stage: DataFrame) -> DataFrame:
+    """The derived feature columns, in the table's column order."""
+    cost, hours = F.col("cost_usd"), F.col("usage_hours")
+    cpu, mem = F.col("cpu_utilisation"), F.col("memory_utilisation")
 
     a = clip(cpu, lo=0.1)
     b = clip(mem, lo=0.1)

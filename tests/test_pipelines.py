@@ -116,3 +116,14 @@ def test_nightly_chain_counts_match_the_jobs(spark, sf0001):
     assert store.current_version(spark, scratch, "forecasts") > first
     fits = forecasting.fit_status(store.read_published(spark, scratch, "forecast_fits"))
     assert fits.where("status = 'failed'").count() == 0
+
+
+def test_split_plan_for_hot_resources_matches_the_plain_plan(spark, clean):
+    # Make one resource hot: its lines delivered 40 times over.
+    hot_id = clean.where(F.col("resource_id").isNotNull()).select("resource_id").first()[0]
+    copies = clean.where(F.col("resource_id") == hot_id).crossJoin(spark.range(40).select()).select(*clean.columns)
+    rows = clean.unionByName(copies)
+    plain = features.build_features(rows)
+    split = features.build_features(rows, hot_rows=200, chunk_rows=45)
+    assert features.hot_resources(rows.where(F.col("resource_id").isNotNull()), 200).count() >= 1
+    assert rows_of_spark(split) == rows_of_spark(plain)
