@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from spendscope import schemas
 from spendscope.functions import clip, exact_mean, exact_sum, flag, half_even, scaled
+from spendscope.operators.positions import with_positions
 
 # Rows are ordered by day, then feed line id, within each resource.
 _ORDER = ["date", "line_id"]
@@ -32,8 +33,6 @@ HOT_RESOURCE_ROWS = 5_000_000
 CHUNK_ROWS = 1_000_000
 # The longest trailing window, in lines.
 LONGEST_WINDOW = 30
-# monotonically_increasing_id keeps the partition index above bit 33.
-_PARTITION_SHIFT = 33
 
 
 def resource_window(rows: int):
@@ -102,40 +101,16 @@ def _window_signals(df: DataFrame, w7, w30, monthly: Column) -> DataFrame:
 def _split_signals(hot_rows: DataFrame, chunk_rows: int) -> DataFrame:
     """Window columns of hot resources, computed chunk by chunk.
 
-    The lines are range-sorted by resource, day, line id and a tie-breaker,
-    so one resource spreads over many tasks. The sorted lines are written to
-    the checkpoint folder, which fixes their partition sizes; each line's
-    global position is its partition's offset plus its index inside the
-    partition. Chunks of ``chunk_rows`` positions, each with the
+    The lines get global positions in resource, day and line id order from
+    a range sort (see ``positions``), so one resource spreads over many
+    tasks. Chunks of ``chunk_rows`` positions, each with the
     ``LONGEST_WINDOW - 1`` lines before it as a halo, are windowed
     separately; halo lines only serve as preceding rows and are dropped.
     The monthly total is an aggregation joined back, not a window.
     """
     if chunk_rows < LONGEST_WINDOW:
         raise ValueError(f"chunk_rows must be at least {LONGEST_WINDOW}")
-    from spendscope.sources import store
-
-    spark = hot_rows.sparkSession
-    store.ensure_checkpoint_dir(spark)
-    keyed = hot_rows.withColumn("_tie", F.monotonically_increasing_id())
-    ordered = (
-        keyed.orderBy("resource_id", *_ORDER, "_tie")
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .drop("_tie")
-        .checkpoint(eager=True)
-    )
-    pid = F.shiftright(F.col("_mid"), _PARTITION_SHIFT)
-    sizes = ordered.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition of the sorted lines: a proven bound.
-    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    index = F.col("_mid").bitwiseAND(F.lit((1 << _PARTITION_SHIFT) - 1))
-    placed = (
-        ordered.withColumn("_pid", pid)
-        .join(F.broadcast(offsets), "_pid")
-        .withColumn("_gpos", F.col("_off") + index)
-        .drop("_pid", "_off", "_mid")
-    )
+    placed = with_positions(hot_rows, ["resource_id", *_ORDER])
     chunk = F.floor(F.col("_gpos") / F.lit(chunk_rows)).cast("long")
     own = placed.withColumns({"_chunk": chunk, "_halo": F.lit(False)})
     halo = placed.where(F.col("_gpos") % F.lit(chunk_rows) >= F.lit(chunk_rows - (LONGEST_WINDOW - 1))).withColumns(

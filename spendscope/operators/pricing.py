@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spendscope.functions import clip, exact_sum, flag, half_even, normalise_text, scaled
 from spendscope.operators.joins import broadcast_if_small
+from spendscope.operators.positions import positions_within
 
 # Discount on the hourly list price for reserved capacity.
 RESERVED_DISCOUNT = 0.60
@@ -110,8 +111,13 @@ def billing_gaps(calendar: DataFrame, clean: DataFrame) -> DataFrame:
     by day, so a single shuffle by resource finds each gap and the last
     billed day before it.
     """
-    billed = clean.where(F.col("resource_id").isNotNull()).select(
-        "resource_id", "date", F.lit(1).alias("_billed")
+    # Distinct billed days: repeated lines collapse before the shuffle, so a
+    # resource's window holds at most two rows per calendar day.
+    billed = (
+        clean.where(F.col("resource_id").isNotNull())
+        .select("resource_id", "date")
+        .distinct()
+        .withColumn("_billed", F.lit(1))
     )
     days = calendar.select("resource_id", "date", F.lit(0).alias("_billed")).unionByName(billed)
     by_resource = Window.partitionBy("resource_id")
@@ -184,9 +190,10 @@ def resource_keys(catalogue: DataFrame, hex_length: int = 10, salt: int = 42) ->
     MD5('res-{company}-{idx}-{salt}'), where idx is the 0-based position of
     the resource id within its company, and a flag for keys that collide."""
     company = normalise_text("company")
-    ranked = catalogue.select(company.alias("company"), "resource_id").withColumn(
-        "idx",
-        (F.row_number().over(Window.partitionBy("company").orderBy("resource_id")) - 1).cast("long"),
+    # Positions come from a range sort, so a company holding most of the
+    # catalogue is numbered by many tasks, not one.
+    ranked = positions_within(
+        catalogue.select(company.alias("company"), "resource_id"), ["company"], ["resource_id"], "idx"
     )
     text = F.concat_ws("-", F.lit("res"), F.col("company"), F.col("idx").cast("string"), F.lit(str(salt)))
     keyed = ranked.withColumn(

@@ -127,3 +127,22 @@ def test_split_plan_for_hot_resources_matches_the_plain_plan(spark, clean):
     split = features.build_features(rows, hot_rows=200, chunk_rows=45)
     assert features.hot_resources(rows.where(F.col("resource_id").isNotNull()), 200).count() >= 1
     assert rows_of_spark(split) == rows_of_spark(plain)
+
+
+def test_positions_follow_the_order_across_tasks(spark):
+    from spendscope.operators import positions
+
+    # Built rows: a hot group 'a', a NULL group, repeated keys, many tasks.
+    rows = [("a", i % 50) for i in range(3000)] + [(None, 1), (None, 0), ("b", 7), ("b", 7)]
+    df = spark.createDataFrame(rows, "g string, v int").repartition(6)
+    got = positions.positions_within(df, ["g"], ["v"], "idx").collect()
+    by_group: dict = {}
+    for r in got:
+        by_group.setdefault(r["g"], []).append((r["idx"], r["v"]))
+    for g, pairs in by_group.items():
+        pairs.sort()
+        assert [i for i, _ in pairs] == list(range(len(pairs)))
+        assert [v for _, v in pairs] == sorted(v for _, v in pairs)
+    assert len(by_group["a"]) == 3000 and len(by_group[None]) == 2
+    flat = positions.with_positions(df, ["g", "v"]).select("_gpos").collect()
+    assert sorted(r[0] for r in flat) == list(range(len(rows)))
