@@ -28,6 +28,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendscope.functions import half_even
 from spendscope.operators.spend import shape_forecasts
 
 # Fitting runs in Python workers; ship this module with the tasks.
@@ -226,7 +227,7 @@ def forecast_series(pdf: pd.DataFrame, horizon: int) -> pd.DataFrame:
         return pd.DataFrame([_status_row(tags, points, "failed", f"{type(exc).__name__}: {exc}")])
 
 
-def fit_series(series: DataFrame, partitions: int | None = None) -> DataFrame:
+def fit_series(series: DataFrame, partitions: int | None = None, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Fit every series of a spend_series table in parallel.
 
     Returns forecast rows (kind 'row') and one status row per series (kind
@@ -236,11 +237,52 @@ def fit_series(series: DataFrame, partitions: int | None = None) -> DataFrame:
     """
     spark = series.sparkSession
     parts = partitions or spark.sparkContext.defaultParallelism
+    fit = forecast_group if horizon == HORIZON_DAYS else (lambda pdf: forecast_series(pdf, horizon))
     return (
         series.select(*SERIES_KEYS, "key", "ds", "y")
         .repartition(parts, *SERIES_KEYS)
         .groupBy(*SERIES_KEYS)
-        .applyInPandas(forecast_group, FIT_SCHEMA)
+        .applyInPandas(fit, FIT_SCHEMA)
+    )
+
+
+def backtest(series: DataFrame, holdout_days: int = 30, partitions: int | None = None) -> DataFrame:
+    """Held-out accuracy per series: fit on all but the last ``holdout_days``
+    calendar days of the series, forecast those days and compare with the
+    actual spend.
+
+    One row per series: held_out_days (actual dates in the window),
+    predicted_days (of those, dates the model forecast), mae, mape (over
+    dates with positive spend) and coverage (share of actual values inside
+    the 90% interval), each rounded half to even to 4 places. A series too
+    short to fit has predicted_days 0 and NULL metrics.
+    """
+    last = series.groupBy(*SERIES_KEYS).agg(F.max("ds").alias("_last"))
+    cut = F.date_sub(F.col("_last"), holdout_days)
+    dated = series.join(last, SERIES_KEYS)
+    train = dated.where(F.col("ds") <= cut).drop("_last")
+    actual = dated.where(F.col("ds") > cut).select(*SERIES_KEYS, "ds", "y")
+    fitted = fit_series(train, partitions, horizon=holdout_days)
+    pred = fitted.where((F.col("kind") == "row") & F.col("is_forecast")).select(
+        *SERIES_KEYS, F.col("date").alias("ds"), "yhat", "yhat_lower", "yhat_upper"
+    )
+    joined = actual.join(pred, [*SERIES_KEYS, "ds"], "left")
+    err = F.abs(F.col("yhat") - F.col("y"))
+    inside = (F.col("y") >= F.col("yhat_lower")) & (F.col("y") <= F.col("yhat_upper"))
+    agg = joined.groupBy(*SERIES_KEYS).agg(
+        F.count(F.lit(1)).alias("held_out_days"),
+        F.count("yhat").alias("predicted_days"),
+        F.avg(err).alias("_mae"),
+        F.avg(F.when(F.col("y") > 0, err / F.col("y"))).alias("_mape"),
+        F.avg(F.when(F.col("yhat").isNotNull(), inside.cast("double"))).alias("_cov"),
+    )
+    return agg.select(
+        *SERIES_KEYS,
+        "held_out_days",
+        "predicted_days",
+        half_even(F.col("_mae"), 4).alias("mae"),
+        half_even(F.col("_mape"), 4).alias("mape"),
+        half_even(F.col("_cov"), 4).alias("coverage"),
     )
 
 

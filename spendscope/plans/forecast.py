@@ -79,6 +79,12 @@ def forecast_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spend.forecast_intervals(forecasts, store.read_published(spark, root, "spend_series"))
 
 
+def forecast_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Held-out accuracy of the forecaster on the last 30 days of every
+    series: error, percentage error and interval coverage."""
+    return forecasting.backtest(series_rows(spark, sf_dir))
+
+
 def forecast_budget_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Budget alerts from the fitted company forecasts."""
     forecasts = forecast_spend(spark, sf_dir)

@@ -181,3 +181,19 @@ def test_budget_alert_with_a_zero_baseline(spark):
     forecasts = _forecast_frame(spark, [0] * 90, [0] * 31 + [1] * 31)
     alerts = spend.budget_alerts(spend.monthly_forecast(forecasts), spend.budget_baseline(forecasts)).collect()
     assert [tuple(r) for r in alerts] == [("acme", "2025-08", 31.0, 0.0, None)]
+
+
+def test_backtest_scores_held_out_days(spark):
+    full = _series(400)
+    short = _series(1).assign(company="tiny", key="tiny")
+    series = spark.createDataFrame(pd.concat([full, short]))
+    rows = {r["company"]: r for r in forecasting.backtest(series, holdout_days=30, partitions=2).collect()}
+    acme = rows["acme"]
+    assert acme["held_out_days"] == 30 and acme["predicted_days"] == 30
+    train, test = full.iloc[:370], full.iloc[370:]
+    want = forecasting.forecast_series(train, horizon=30)
+    want = want[(want["kind"] == "row") & want["is_forecast"].astype(bool)]
+    mae = np.mean(np.abs(want["yhat"].to_numpy() - test["y"].to_numpy()))
+    assert acme["mae"] == pytest.approx(round(mae, 4), abs=1e-4)
+    assert acme["mape"] < 0.05 and acme["coverage"] >= 0.7
+    assert rows["tiny"]["predicted_days"] == 0 and rows["tiny"]["mae"] is None
