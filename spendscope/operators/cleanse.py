@@ -40,8 +40,19 @@ def clean_billing(raw: DataFrame, storage_services: list[str] = STORAGE_SERVICES
     keeps storage size only for storage services, trims and lower-cases the
     descriptive text and adds calendar columns. NULL stays NULL throughout.
     """
+    return clean_parsed(parse_days(raw), storage_services)
+
+
+def parse_days(raw: DataFrame) -> DataFrame:
+    """The raw feed plus ``_day``, its billing day parsed once (NULL when
+    not a real yyyy-M-d day), so counts and the filter share one parse."""
     raw = schemas.require_columns(raw, schemas.RAW_BILLING, "billing_raw")
-    day = valid_date()
+    return raw.withColumn("_day", valid_date())
+
+
+def clean_parsed(parsed: DataFrame, storage_services: list[str] = STORAGE_SERVICES) -> DataFrame:
+    """Clean rows from the output of :func:`parse_days`."""
+    day = F.col("_day")
     cpu = clip(_no_nan("cpu_utilisation"), 0.0, 100.0)
     mem = clip(_no_nan("memory_utilisation"), 0.0, 100.0)
     hours = clip(_no_nan("usage_hours"), 0.0, 24.0)
@@ -61,7 +72,7 @@ def clean_billing(raw: DataFrame, storage_services: list[str] = STORAGE_SERVICES
     for c in TEXT_COLUMNS:
         replaced[c] = normalise_text(c)
     cols = [replaced.get(f.name, F.col(f.name)).alias(f.name) for f in schemas.RAW_BILLING.fields]
-    kept = raw.where(day.isNotNull()).select(*cols)
+    kept = parsed.where(day.isNotNull()).select(*cols)
     return add_calendar(kept)
 
 

@@ -34,15 +34,16 @@ def publish_clean(raw: DataFrame, root: str) -> DataFrame:
     """Clean ``raw`` and publish it as ``billing_clean``, counting during the
     write what cleaning saw: rows in, bad dates, credits, rows kept."""
     audit = Observation("cleaning")
-    ok = cleanse.valid_date().isNotNull()
-    observed = raw.observe(
+    parsed = cleanse.parse_days(raw)
+    ok = F.col("_day").isNotNull()
+    observed = parsed.observe(
         audit,
         F.count(F.lit(1)).alias("rows_in"),
         F.count_if(~ok).alias("bad_dates"),
         F.count_if(ok & (F.col("cost_usd") < 0)).alias("negative_costs"),
     )
     out = store.publish(
-        cleanse.clean_billing(observed), root, "billing_clean",
+        cleanse.clean_parsed(observed), root, "billing_clean",
         partition_by=CLEAN_PARTITIONS, sort_within=CLEAN_PARTITIONS + CLEAN_FILE_ORDER,
     )
     m = audit.get
