@@ -197,3 +197,18 @@ def test_backtest_scores_held_out_days(spark):
     assert acme["mae"] == pytest.approx(round(mae, 4), abs=1e-4)
     assert acme["mape"] < 0.05 and acme["coverage"] >= 0.7
     assert rows["tiny"]["predicted_days"] == 0 and rows["tiny"]["mae"] is None
+
+
+def test_saved_model_scores_match_the_fitting_run(spark, sf0001):
+    import tempfile
+
+    from spendscope.sources import store
+
+    root = tempfile.mkdtemp(prefix="model-test-")
+    vec = store.publish(anomaly.vectors(spark, sf0001), root, "resource_vectors")
+    fitted = {r["resource_id"]: (r["anomaly_score"], r["is_anomaly"]) for r in anomaly.detect(vec, root).collect()}
+    forest_version = store.current_version(spark, root, anomaly.FOREST_TABLE)
+    again = {r["resource_id"]: (r["anomaly_score"], r["is_anomaly"])
+             for r in anomaly.score_with_saved_model(vec, root).collect()}
+    assert again == fitted
+    assert store.current_version(spark, root, anomaly.FOREST_TABLE) == forest_version
