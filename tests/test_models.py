@@ -212,3 +212,13 @@ def test_saved_model_scores_match_the_fitting_run(spark, sf0001):
              for r in anomaly.score_with_saved_model(vec, root).collect()}
     assert again == fitted
     assert store.current_version(spark, root, anomaly.FOREST_TABLE) == forest_version
+
+
+def test_forecasts_do_not_depend_on_partitioning(spark):
+    pdf = pd.concat([_series(120), _series(90, seed=5).assign(company="beta", key="beta")])
+    series = spark.createDataFrame(pdf)
+    cols = ["company", "date", "forecast_cost", "forecast_lower", "forecast_upper"]
+    a = forecasting.forecast_rows(forecasting.fit_series(series, 2)).select(*cols).orderBy("company", "date").toPandas()
+    b = forecasting.forecast_rows(forecasting.fit_series(series.repartition(5), 3)).select(*cols).orderBy(
+        "company", "date").toPandas()
+    pd.testing.assert_frame_equal(a, b)
