@@ -27,14 +27,15 @@ ANCHORS = (
     "el y se no por con su para como los del las"
 )
 CHAIN = 2
+FEW_CHAINS = 8
 
 _ANCHOR_HASHES = np.unique(words.word_hashes(ANCHORS))
 
 
 def signatures(text: str | None) -> np.ndarray:
     """The sorted set of the text's chains as 32-bit numbers. A text with
-    words but no chain has one number for all its words; one without words
-    has none."""
+    fewer than ``FEW_CHAINS`` chains is described by its single words as well;
+    one without words has none."""
     numbers = words.word_hashes(text)
     if not len(numbers):
         return np.zeros(0, np.uint32)
@@ -44,12 +45,11 @@ def signatures(text: str | None) -> np.ndarray:
     following = np.searchsorted(content, anchors)
     complete = following + CHAIN <= len(content)
     anchors, following = anchors[complete], following[complete]
-    if len(anchors):
-        total = numbers[anchors]
-        for step in range(CHAIN):
-            total = words.mixed(total + numbers[content[following + step]])
-    else:
-        total = words.mixed(np.cumsum(numbers * np.arange(1, 2 * len(numbers), 2, np.uint64))[-1:])
+    total = numbers[anchors]
+    for step in range(CHAIN):
+        total = words.mixed(total + numbers[content[following + step]])
+    if len(total) < FEW_CHAINS:
+        total = np.concatenate([total, numbers])
     return np.unique((total >> np.uint64(32)).astype(np.uint32))
 
 

@@ -54,6 +54,7 @@ class WindowNetwork:
             flat = np.concatenate([draw.normal(0, 0.2, s).ravel() if len(s) > 1 else np.zeros(s) for s in SHAPES])
         sizes = np.cumsum([int(np.prod(s)) for s in SHAPES])[:-1]
         self.parts = [x.reshape(s).astype(np.float32) for x, s in zip(np.split(flat, sizes), SHAPES)]
+        self.past = [np.full(BUCKETS + 1, 0.1, np.float32), *(np.ones_like(p) for p in self.parts[1:])]
 
     def flat(self) -> np.ndarray:
         return np.concatenate([p.ravel() for p in self.parts])
@@ -71,21 +72,22 @@ class WindowNetwork:
         return raw[np.arange(len(raw)), classes] - np.log(np.exp(raw).sum(axis=1))
 
     def step(self, context: np.ndarray, classes: np.ndarray, rate: float) -> None:
-        """One step of gradient descent on a batch of masked words."""
+        """One step on a batch of masked words. Each weight's rate, and that of
+        each word's vector, falls with the slopes it has seen (Adagrad)."""
         table, inner, inner_bias, outer, outer_bias = self.parts
         seen, hidden, raw = self._forward(context)
         error = np.exp(raw)
         error /= error.sum(axis=1, keepdims=True)
         error[np.arange(len(error)), classes] -= 1
-        error *= rate / len(error)
         inward = (error @ outer.T) * (1 - hidden**2)
         backward = (inward @ inner.T).reshape(-1, WIDTH)
-        outer -= hidden.T @ error
-        outer_bias -= error.sum(axis=0)
-        inner -= seen.T @ inward
-        inner_bias -= inward.sum(axis=0)
-        # A word's vector appears in few rows of a batch; its own rate is higher.
-        np.subtract.at(table, context.ravel(), 20 * backward)
+        slopes = (seen.T @ inward, inward.sum(axis=0), hidden.T @ error, error.sum(axis=0))
+        for part, slope, past in zip(self.parts[1:], slopes, self.past[1:]):
+            past += slope**2
+            part -= rate * slope / np.sqrt(past)
+        places = context.ravel()
+        np.add.at(self.past[0], places, (backward**2).mean(axis=1))
+        np.subtract.at(table, places, rate * backward / np.sqrt(self.past[0][places])[:, None])
 
 
 def contexts(buckets: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -94,7 +96,7 @@ def contexts(buckets: np.ndarray, places: np.ndarray) -> np.ndarray:
     return padded[places[:, None] + 2 + np.array(AROUND)]
 
 
-def _batches(texts: Iterator[pd.Series], first: int, every: int, size: int = 2048):
+def _batches(texts: Iterator[pd.Series], first: int, every: int, size: int = 512):
     """Contexts and masked words of every n-th place of each text, in batches."""
     around, masked, held = [], [], 0
     for batch in texts:
@@ -127,7 +129,7 @@ def count_words(docs: DataFrame) -> np.ndarray:
     return out
 
 
-def train_network(docs: DataFrame, classes: np.ndarray, rounds: int = 2, every: int = 8, rate: float = 0.5) -> WindowNetwork:
+def train_network(docs: DataFrame, classes: np.ndarray, rounds: int = 2, every: int = 8, rate: float = 0.15) -> WindowNetwork:
     """The network after ``rounds`` of training on all documents; each masks
     another one in ``every`` words of each text."""
     network = WindowNetwork()

@@ -185,9 +185,13 @@ def learn_field(texts: list[str], window: int = 16) -> TokenField:
             if len(held):
                 tags[held], tags[held[0]] = INSIDE, BEGIN
                 middles.append(int(held[0]))
+        # A token that looks random and that no pattern found may still be a
+        # secret: it is no example of "outside".
+        unclear = (tags == OUTSIDE) & (features[:, 0] % 8 > 3)
         for middle in [*middles, *draw.integers(0, len(starts), others)]:
             first = int(np.clip(middle - window // 2, 0, len(starts) - window))
-            windows.append((features[first : first + window], tags[first : first + window]))
+            if not unclear[first : first + window].any():
+                windows.append((features[first : first + window], tags[first : first + window]))
 
     for text in texts:
         secrets = []
