@@ -25,8 +25,9 @@ def line_templates(line: Column, least_words: int) -> Column:
     """Hashes of a line's templates: the line itself with its digits' words
     open, and, from twice ``least_words`` words on, one for each open segment.
     NULL for lines under ``least_words`` words."""
-    plain = F.trim(F.regexp_replace(F.regexp_replace(line, r"\S*[0-9]\S*", "0"), r"\s+", " "))
-    split = F.split(plain, " ")
+    # Few lines have digits; the others skip the costly replacement.
+    plain = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^\s0-9]*+[0-9]\S*+", "0")).otherwise(line)
+    split = F.split(F.trim(plain), " ")
 
     def templates(found: Column) -> Column:
         count = F.size(found)
