@@ -234,10 +234,10 @@ def scan_secrets(docs: DataFrame, sample: int = 3000, sample_chars: int = 20_000
     text is then scanned whole. A NULL or empty text has no findings. Needs
     ``doc_id`` and ``text``; other columns are ignored.
     """
-    chosen = (
-        docs.filter(F.length("text") <= sample_chars).select("text", F.xxhash64("doc_id").alias("place")).orderBy("place").limit(sample)
-    )
-    field = learn_field([r["text"] for r in chosen.select("text").collect()])
+    short = docs.filter(F.length("text") <= sample_chars).select("text", F.xxhash64("doc_id").alias("place"))
+    # The ids' hashes are ranked first: no task sends texts that are not used.
+    last = short.select("place").orderBy("place").limit(sample).agg(F.max("place")).first()[0]
+    field = learn_field([r["text"] for r in short.filter(F.col("place") <= last).select("text").collect()])
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
