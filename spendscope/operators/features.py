@@ -1,15 +1,13 @@
 """Per-row cost, utilisation and waste signals over trailing row windows.
 
-All windows share one partitioning by resource, so the whole feature stage
-costs a single shuffle of the clean rows; the monthly total uses a finer
-partition key and re-sorts within the same partitions.
-
-A resource with very many lines (a hot key, for example a line delivered
-over and over) would put all of them in one window task. Such resources are
-found first with a cheap count and take a split plan instead: their lines
-are range-sorted across tasks, numbered globally, cut into fixed-size
-chunks, and each chunk carries the 29 lines before it as a halo, so every
-trailing window of up to 30 lines is complete inside one chunk.
+All windows share one partitioning by resource and block, so the feature stage
+shuffles the clean rows once; the monthly total uses a finer partition key and
+re-sorts within the same partitions.
+
+A resource may have any number of lines, so its lines are cut into blocks at
+day boundaries. Where the blocks begin follows from the number of lines per
+resource and day; a block also gets the days that hold the 29 lines before it,
+so every trailing window of up to 30 lines is complete inside one block.
 """
 
 from __future__ import annotations
@@ -19,27 +17,16 @@ from pyspark.sql import functions as F
 
 from spendscope import schemas
 from spendscope.functions import clip, exact_mean, exact_sum, flag, half_even, scaled
-from spendscope.operators.positions import with_positions
 
 # Rows are ordered by day, then feed line id, within each resource.
 _ORDER = ["date", "line_id"]
 
-# A resource with more lines than this takes the split plan. A resource
-# bills about one line a day, so only runaway keys reach it; the number of
-# such resources is at most the row count divided by this, which bounds the
-# broadcast list of hot resources.
-HOT_RESOURCE_ROWS = 5_000_000
-# Lines per chunk of a hot resource in the split plan.
-CHUNK_ROWS = 1_000_000
+# Lines of a resource after which a new block begins on the next day.
+BLOCK_ROWS = 100_000
 # The longest trailing window, in lines.
 LONGEST_WINDOW = 30
 
 
-def resource_window(rows: int):
-    """The current row and up to ``rows - 1`` preceding rows of a resource."""
-    return Window.partitionBy("resource_id").orderBy(*_ORDER).rowsBetween(-(rows - 1), 0)
-
-
 def add_zero_request_flag(df: DataFrame) -> DataFrame:
     """Backfill zero_request_flag (1 when a day served no requests)."""
     if "zero_request_flag" in df.columns:
@@ -47,36 +34,60 @@ def add_zero_request_flag(df: DataFrame) -> DataFrame:
     return df.withColumn("zero_request_flag", flag(F.col("get_requests") == F.lit(0)))
 
 
-def build_features(
-    clean: DataFrame, hot_rows: int = HOT_RESOURCE_ROWS, chunk_rows: int = CHUNK_ROWS
-) -> DataFrame:
+def build_features(clean: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add the 15 feature columns to clean rows that name a resource.
 
     Rolling means are exact on the fixed-point inputs (costs have four
     decimals, utilisation two) and rounded half to even once, so the values
     do not depend on how rows were partitioned or summed.
     """
-    df = clean.where(F.col("resource_id").isNotNull())
-    hot = hot_resources(df, hot_rows)
-    if hot.limit(1).count() == 0:
-        month = Window.partitionBy("resource_id", "year", "month")
-        monthly = exact_sum(F.sum(_cost_s()).over(month), 4)
-        return _finish(_window_signals(df, resource_window(7), resource_window(30), monthly))
-    # At most (rows / hot_rows) resources: a proven bound for the broadcast.
-    hot = F.broadcast(hot)
-    plain = df.join(hot, "resource_id", "left_anti")
-    month = Window.partitionBy("resource_id", "year", "month")
-    monthly = exact_sum(F.sum(_cost_s()).over(month), 4)
-    cool = _window_signals(plain, resource_window(7), resource_window(30), monthly)
-    split = _split_signals(df.join(hot, "resource_id", "left_semi"), chunk_rows)
-    return _finish(cool.unionByName(split))
-
-
-def hot_resources(rows: DataFrame, hot_rows: int = HOT_RESOURCE_ROWS) -> DataFrame:
-    """Resources with more than ``hot_rows`` lines (a partial-aggregated
-    count of one column)."""
-    counts = rows.groupBy("resource_id").agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") > F.lit(hot_rows)).select("resource_id")
+    rows = clean.where(F.col("resource_id").isNotNull())
+    days = block_days(rows, block_rows)
+    # A resource that fits one block has no row in ``days``.
+    first = F.array(F.struct(F.lit(0).cast("long").alias("block"), F.lit(False).alias("before")))
+    placed = (
+        rows.join(days, ["resource_id", "date"], "left")
+        .withColumn("_at", F.explode(F.coalesce("_blocks", first)))
+        .withColumns({"_block": F.col("_at.block"), "_before": F.col("_at.before")})
+    )
+
+    def trailing(lines: int):
+        """The current row and up to ``lines - 1`` preceding rows of a resource."""
+        return Window.partitionBy("resource_id", "_block").orderBy(*_ORDER).rowsBetween(-(lines - 1), 0)
+
+    month = Window.partitionBy("resource_id", "_block", "year", "month")
+    monthly = exact_sum(F.coalesce("_month_cost", F.sum(_cost_s()).over(month)), 4)
+    return _finish(_window_signals(placed, trailing(7), trailing(LONGEST_WINDOW), monthly).where(~F.col("_before")))
+
+
+def block_days(rows: DataFrame, block_rows: int) -> DataFrame:
+    """For resources of more than one block, each day's ``_blocks`` and the
+    cost of its month, ``_month_cost``.
+
+    A day belongs to one block and also comes before the blocks that begin
+    fewer than 29 lines after it. The windows here run over a resource's
+    days, whose number the calendar bounds.
+    """
+    by_day = Window.partitionBy("resource_id").orderBy("date")
+    later = by_day.rowsBetween(1, LONGEST_WINDOW - 1)
+    days = (
+        rows.groupBy("resource_id", "date", "year", "month")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(_cost_s()).alias("cost"))
+        .withColumn("end", F.sum("n").over(by_day))
+        .withColumn("lines", F.sum("n").over(Window.partitionBy("resource_id")))
+        .where(F.col("lines") > block_rows)
+        .withColumn("block", F.floor((F.col("end") - F.col("n")) / block_rows))
+        .withColumn("begin", F.min(F.col("end") - F.col("n")).over(Window.partitionBy("resource_id", "block")))
+        .withColumn("next", F.collect_set(F.struct("block", "begin")).over(later))
+        .withColumn("_month_cost", F.sum("cost").over(Window.partitionBy("resource_id", "year", "month")))
+    )
+    follows = F.filter(
+        "next",
+        lambda x: (x["block"] > F.col("block")) & (x["begin"] - F.col("end") < LONGEST_WINDOW - 1),
+    )
+    own = F.array(F.struct(F.col("block"), F.lit(False).alias("before")))
+    others = F.transform(follows, lambda x: F.struct(x["block"].alias("block"), F.lit(True).alias("before")))
+    return days.select("resource_id", "date", F.concat(own, others).alias("_blocks"), "_month_cost")
 
 
 def _cost_s() -> Column:
@@ -98,34 +109,6 @@ def _window_signals(df: DataFrame, w7, w30, monthly: Column) -> DataFrame:
     )
 
 
-def _split_signals(hot_rows: DataFrame, chunk_rows: int) -> DataFrame:
-    """Window columns of hot resources, computed chunk by chunk.
-
-    The lines get global positions in resource, day and line id order from
-    a range sort (see ``positions``), so one resource spreads over many
-    tasks. Chunks of ``chunk_rows`` positions, each with the
-    ``LONGEST_WINDOW - 1`` lines before it as a halo, are windowed
-    separately; halo lines only serve as preceding rows and are dropped.
-    The monthly total is an aggregation joined back, not a window.
-    """
-    if chunk_rows < LONGEST_WINDOW:
-        raise ValueError(f"chunk_rows must be at least {LONGEST_WINDOW}")
-    placed = with_positions(hot_rows, ["resource_id", *_ORDER])
-    chunk = F.floor(F.col("_gpos") / F.lit(chunk_rows)).cast("long")
-    own = placed.withColumns({"_chunk": chunk, "_halo": F.lit(False)})
-    halo = placed.where(F.col("_gpos") % F.lit(chunk_rows) >= F.lit(chunk_rows - (LONGEST_WINDOW - 1))).withColumns(
-        {"_chunk": chunk + F.lit(1), "_halo": F.lit(True)}
-    )
-    months = hot_rows.groupBy("resource_id", "year", "month").agg(F.sum(_cost_s()).alias("_msum"))
-    framed = own.unionByName(halo).join(months, ["resource_id", "year", "month"], "left")
-
-    def trailing(rows: int):
-        return Window.partitionBy("resource_id", "_chunk").orderBy("_gpos").rowsBetween(-(rows - 1), 0)
-
-    out = _window_signals(framed, trailing(7), trailing(30), exact_sum(F.col("_msum"), 4))
-    return out.where(~F.col("_halo")).drop("_gpos", "_chunk", "_halo", "_msum")
-
-
 def _finish(stage: DataFrame) -> DataFrame:
     """The derived feature columns, in the table's column order."""
     cost, hours = F.col("cost_usd"), F.col("usage_hours")
