@@ -1,12 +1,9 @@
 """Isolation forest grown and scored as Spark jobs.
 
-Fitting: the trees' samples are drawn without a resource-by-tree cross
-join. Resources are ranked by a seeded hash; the first min(n, trees * psi)
-form a pool, and tree t takes the pool positions t*psi .. t*psi + psi - 1
-(modulo the pool size) of that random order, so each tree sees psi
-distinct resources drawn uniformly. Each resource is routed to its trees
-with an array expression, and every tree grows in its own pandas group of
-at most psi rows.
+Fitting: the resources first in a seeded hash order, trees * psi at most, form
+a pool. Each tree draws psi positions of the pool without replacement from its
+own random numbers, so every tree sees another sample, and grows in its own
+pandas group of at most psi rows.
 
 Scoring: the node table is bounded by the forest parameters (trees *
 (2^(depth+1) - 1) rows), not by the data, so it is broadcast once and
@@ -111,13 +108,14 @@ def fit_forest(
     # bounded too.
     pool = keyed.orderBy("_h", "resource_id").limit(pool_size)
     ranked = pool.withColumn("_pos", F.row_number().over(Window.orderBy("_h", "resource_id")) - 1)
-    total = n_trees * psi
-    # Global slot g = pos + w * pool_size belongs to tree g div psi.
-    wraps = F.sequence(
-        F.lit(0), F.ceil((F.lit(total) - F.col("_pos")) / F.lit(pool_size)).cast("int") - 1
-    )
-    trees = F.transform(wraps, lambda w: ((F.col("_pos") + w * F.lit(pool_size)) / F.lit(psi)).cast("int"))
-    routed = ranked.select("resource_id", *features, F.explode(trees).alias("tree_id"))
+    draws = [
+        (tree, int(pos))
+        for tree in range(n_trees)
+        for pos in np.random.default_rng([seed, tree]).choice(pool_size, psi, replace=False)
+    ]
+    # Trees x sample size rows, whatever the number of resources.
+    drawn = F.broadcast(scaled.sparkSession.createDataFrame(pd.DataFrame(draws, columns=["tree_id", "_pos"]), "tree_id int, _pos int"))
+    routed = ranked.join(drawn, "_pos").select("resource_id", *features, "tree_id")
     grower = _tree_grower(features, seed, psi)
     return (
         routed.repartition(max(1, min(n_trees, 64)), "tree_id")
