@@ -53,18 +53,19 @@ def build_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def resources_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One descriptive row per resource from its earliest feature row."""
-    return reports.resources_table(feature_rows(spark, sf_dir))
+    """One descriptive row per resource from its earliest feature row, published as ``resources``."""
+    return store.publish(reports.resources_table(feature_rows(spark, sf_dir)), store.dataset_root(spark, sf_dir), "resources")
 
 
 def daily_costs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The 33-column daily cost report."""
-    return reports.daily_costs(feature_rows(spark, sf_dir))
+    """The 33-column daily cost report, published as a table."""
+    return store.publish(reports.daily_costs(feature_rows(spark, sf_dir)), store.dataset_root(spark, sf_dir), "daily_costs")
 
 
 def monthly_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Monthly spend, waste and utilisation per company, provider and service."""
-    return reports.monthly_summary(clean_rows(spark, sf_dir))
+    """Monthly spend, waste and utilisation per company, provider and service,
+    published as a table."""
+    return store.publish(reports.monthly_summary(clean_rows(spark, sf_dir)), store.dataset_root(spark, sf_dir), "monthly_summary")
 
 
 def monthly_summary_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -78,8 +79,8 @@ def company_monthly_waste(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def waste_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per-resource waste report with estimated monthly savings."""
-    return reports.waste_summary(feature_rows(spark, sf_dir))
+    """Per-resource waste report with estimated monthly savings, published as a table."""
+    return store.publish(reports.waste_summary(feature_rows(spark, sf_dir)), store.dataset_root(spark, sf_dir), "waste_summary")
 
 
 def savings_by_company_label(spark: SparkSession, sf_dir: str) -> DataFrame:
