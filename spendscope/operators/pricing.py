@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions import clip, exact_sum, flag, half_even, normalise_text, scaled
-from spendscope.operators.joins import broadcast_if_small
 from spendscope.operators.positions import positions_within
 
 # Discount on the hourly list price for reserved capacity.
@@ -41,7 +40,7 @@ def _cards(instance_rates: DataFrame, region_rates: DataFrame):
 def price_usage(clean: DataFrame, instance_rates: DataFrame, region_rates: DataFrame) -> DataFrame:
     """Price each clean row from the rate cards.
 
-    The cards are joined by broadcast (after a size check): the hourly price
+    Spark broadcasts the cards while they are small. The hourly price comes
     by provider and instance type, falling back to the provider's default
     type, times the region multiplier, likewise with a fallback region, a
     reservation discount and the hours run, plus stored size for storage
@@ -58,18 +57,18 @@ def price_usage(clean: DataFrame, instance_rates: DataFrame, region_rates: DataF
     row_type = F.lower(F.col("instance_type"))
     df = (
         clean.join(
-            broadcast_if_small(types.select("_prov", "_type", "_price")),
+            types.select("_prov", "_type", "_price"),
             (F.col("cloud_provider") == F.col("_prov")) & (row_type == F.col("_type")),
             "left",
         )
         .drop("_prov", "_type")
-        .join(broadcast_if_small(type_default), F.col("cloud_provider") == F.col("_dprov"), "left")
+        .join(type_default, F.col("cloud_provider") == F.col("_dprov"), "left")
         .join(
-            broadcast_if_small(regions.select(F.col("_prov").alias("_gprov"), "_region", "_mult")),
+            regions.select(F.col("_prov").alias("_gprov"), "_region", "_mult"),
             (F.col("cloud_provider") == F.col("_gprov")) & (F.col("region") == F.col("_region")),
             "left",
         )
-        .join(broadcast_if_small(region_default), F.col("cloud_provider") == F.col("_rprov"), "left")
+        .join(region_default, F.col("cloud_provider") == F.col("_rprov"), "left")
     )
     hours = F.col("usage_hours")
     card_price = F.coalesce(F.col("_price"), F.col("_dprice"))
@@ -85,8 +84,8 @@ def price_usage(clean: DataFrame, instance_rates: DataFrame, region_rates: DataF
         *clean.columns,
         F.when(priced, card_price).alias("price"),
         F.when(priced, card_mult).alias("multiplier"),
-        F.when(priced, F.col("_price").isNull()).alias("type_fallback"),
-        F.when(priced, F.col("_mult").isNull()).alias("region_fallback"),
+        F.when(card_price.isNotNull(), F.col("_price").isNull()).alias("type_fallback"),
+        F.when(card_mult.isNotNull(), F.col("_mult").isNull()).alias("region_fallback"),
         F.when(priced, half_even(base + storage, 4)).alias("priced_cost"),
     )
 
@@ -189,13 +188,13 @@ def resource_keys(catalogue: DataFrame, hex_length: int = 10, salt: int = 42) ->
     """Surrogate keys 'res-' + the first ``hex_length`` hex digits of
     MD5('res-{company}-{idx}-{salt}'), where idx is the 0-based position of
     the resource id within its company, and a flag for keys that collide."""
-    company = normalise_text("company")
+    key = normalise_text("company").alias("company_key")
     # Positions come from a range sort, so a company holding most of the
     # catalogue is numbered by many tasks, not one.
     ranked = positions_within(
-        catalogue.select(company.alias("company"), "resource_id"), ["company"], ["resource_id"], "idx"
+        catalogue.select("company", key, "resource_id"), ["company_key"], ["resource_id"], "idx"
     )
-    text = F.concat_ws("-", F.lit("res"), F.col("company"), F.col("idx").cast("string"), F.lit(str(salt)))
+    text = F.concat_ws("-", F.lit("res"), F.col("company_key"), F.col("idx").cast("string"), F.lit(str(salt)))
     keyed = ranked.withColumn(
         "surrogate_key", F.concat(F.lit("res-"), F.substring(F.md5(text), 1, hex_length))
     )

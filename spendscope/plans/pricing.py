@@ -79,8 +79,8 @@ p AS (
 SELECT *,
   CASE WHEN priced THEN cp END AS price,
   CASE WHEN priced THEN cm END AS multiplier,
-  CASE WHEN priced THEN card_price IS NULL END AS type_fallback,
-  CASE WHEN priced THEN card_mult IS NULL END AS region_fallback,
+  CASE WHEN cp IS NOT NULL THEN card_price IS NULL END AS type_fallback,
+  CASE WHEN cm IS NOT NULL THEN card_mult IS NULL END AS region_fallback,
   CASE WHEN priced THEN {r('''greatest(cp * cm * (CASE WHEN is_reserved THEN 0.60e0 ELSE 1.0e0 END) * usage_hours, 0.0)
         + CASE WHEN service IN ('s3', 'blobstorage', 'ebs', 'manageddisks') AND storage_gb <> 0
                THEN storage_gb * 0.023e0 / 30.0 ELSE 0.0 END''', 4)} END AS priced_cost
@@ -138,11 +138,11 @@ FROM resource_catalogue WHERE resource_id IS NOT NULL AND resource_id NOT IN (SE
 
 RESOURCE_KEYS_SQL = f"""
 WITH k AS (
-  SELECT {norm('company')} AS company, resource_id,
+  SELECT company, {norm('company')} AS company_key, resource_id,
          CAST(row_number() OVER (PARTITION BY {norm('company')} ORDER BY resource_id) - 1 AS BIGINT) AS idx
   FROM resource_catalogue
 ), s AS (
-  SELECT *, 'res-' || substr(md5('res-' || company || '-' || CAST(idx AS VARCHAR) || '-42'), 1, 10) AS surrogate_key
+  SELECT *, 'res-' || substr(md5('res-' || company_key || '-' || CAST(idx AS VARCHAR) || '-42'), 1, 10) AS surrogate_key
   FROM k
 )
 SELECT company, resource_id, idx, surrogate_key,
