@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.functions import exact_mean, exact_sum, flag, half_even, scaled
-from spendscope.functions.quantiles import exact_quantiles
+from spendscope.functions.quantiles import approximate_quantiles, exact_quantiles
 from spendscope.schemas import MODEL_FEATURES
 
 # Days before the latest day that still count as recent (31 dates in all).
@@ -40,18 +40,14 @@ SCALER_COLUMNS = ["feature", "position", "count", "q1", "median", "q3", "scale"]
 def recent_window(features: DataFrame, as_of=None, days: int = RECENT_DAYS) -> DataFrame:
     """Feature rows of the last ``days + 1`` dates up to ``as_of``.
 
-    Without ``as_of`` the anchor is the latest date in the table, found by
-    an aggregation whose one-row result is broadcast to the filter. A known
-    ``as_of`` becomes a literal filter that prunes files and partitions.
+    Without ``as_of`` the anchor is the latest date in the table, read first.
+    The date and its month are then literal filters, so a table laid out by
+    year and month is read from the first month on.
     """
-    if as_of is not None:
-        return features.where(F.col("date") >= F.date_sub(F.lit(as_of), days))
-    latest = features.agg(F.max("date").alias("_latest"))
-    return (
-        features.join(F.broadcast(latest), how="cross")
-        .where(F.col("date") >= F.date_sub(F.col("_latest"), days))
-        .drop("_latest")
-    )
+    as_of = as_of or features.agg(F.max("date")).first()[0]
+    first = F.date_sub(F.lit(as_of), days)
+    months = F.col("year") * 12 + F.col("month") >= F.year(first) * 12 + F.month(first)
+    return features.where((F.col("date") >= first) & months)
 
 
 def _first_known(c: str) -> Column:
@@ -90,14 +86,7 @@ def scaler_stats(vectors: DataFrame, features: list[str] = MODEL_FEATURES, exact
     if exact:
         q = exact_quantiles(vectors, features, probs)
     else:
-        row = vectors.agg(
-            *[F.count(f).alias(f"n_{f}") for f in features],
-            *[F.percentile_approx(f, probs, accuracy).alias(f"q_{f}") for f in features],
-        ).first()
-        q = {}
-        for f in features:
-            vals = row[f"q_{f}"] or [None] * 3
-            q[f] = {"count": row[f"n_{f}"], **dict(zip(probs, vals))}
+        q = approximate_quantiles(vectors, features, probs, accuracy)
     rows = []
     for i, f in enumerate(features, start=1):
         q1, med, q3 = q[f][0.25], q[f][0.5], q[f][0.75]

@@ -17,6 +17,8 @@ log = logging.getLogger(__name__)
 
 SCALER_TABLE = "anomaly_scaler"
 FOREST_TABLE = "anomaly_forest"
+# Names the folder of the current model; written after its two tables.
+MODEL_TABLE = "anomaly_model"
 SCORES_TABLE = "anomaly_scores"
 
 
@@ -58,11 +60,13 @@ def robust_scale_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def fit_model(vec: DataFrame, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Fit scaler and forest on vectors; publish both; return (stats,
-    nodes, scaled)."""
-    stats = store.publish(anomalies.scaler_stats(vec), root, SCALER_TABLE)
+    """Fit scaler and forest on vectors, publish them as one model and return
+    (stats, nodes, scaled)."""
+    model = f"model-{store.new_version()}"
+    stats = store.publish(anomalies.scaler_stats(vec), f"{root}/{model}", SCALER_TABLE)
     scaled = anomalies.apply_scaler(vec, stats)
-    nodes = store.publish(iforest.fit_forest(scaled), root, FOREST_TABLE)
+    nodes = store.publish(iforest.fit_forest(scaled), f"{root}/{model}", FOREST_TABLE)
+    store.publish(vec.sparkSession.createDataFrame([(model,)], "model string"), root, MODEL_TABLE)
     return stats, nodes, scaled
 
 
@@ -70,7 +74,8 @@ def detect(vec: DataFrame, root: str) -> DataFrame:
     """Score every resource vector with a newly fitted forest and publish
     anomaly_scores together with the model tables."""
     _stats, nodes, scaled = fit_model(vec, root)
-    raw = iforest.score_forest(scaled, nodes)
+    # Stored once: the extremes and the scores both come from these rows.
+    raw = store.publish(iforest.score_forest(scaled, nodes), root, "anomaly_raw_scores")
     scored = anomalies.normalise_scores(raw).drop("raw_score")
     out = vec.join(scored, "resource_id").select(*vec.columns, "anomaly_score", "is_anomaly")
     written = store.publish(out, root, SCORES_TABLE)
@@ -107,11 +112,12 @@ def isolation_forest_score(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def score_with_saved_model(vec: DataFrame, root: str) -> DataFrame:
-    """Score vectors with the scaler and forest last published under
-    ``root``; nothing is refitted."""
+    """Score vectors with the model last published under ``root``; nothing is
+    refitted."""
     spark = vec.sparkSession
-    stats = store.read_published(spark, root, SCALER_TABLE)
-    nodes = store.read_published(spark, root, FOREST_TABLE)
+    model = store.read_published(spark, root, MODEL_TABLE).first()["model"]
+    stats = store.read_published(spark, f"{root}/{model}", SCALER_TABLE)
+    nodes = store.read_published(spark, f"{root}/{model}", FOREST_TABLE)
     scaled = anomalies.apply_scaler(vec, stats)
     return anomalies.normalise_scores(iforest.score_forest(scaled, nodes))
 
@@ -120,7 +126,7 @@ def score_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score the resource vectors with the saved model of this data folder,
     fitting and saving one first only if none has been published."""
     root = store.dataset_root(spark, sf_dir)
-    if store.current_version(spark, root, FOREST_TABLE) is None:
+    if store.current_version(spark, root, MODEL_TABLE) is None:
         detect_anomalies(spark, sf_dir)
     return score_with_saved_model(vectors(spark, sf_dir), root)
 
