@@ -12,6 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from spendscope.functions import quantiles
 from spendscope.operators import anomalies, forecasting, iforest, reports, spend
 from spendscope.plans import anomaly, reporting
 from spendscope.schemas import MODEL_FEATURES
@@ -207,11 +208,11 @@ def test_saved_model_scores_match_the_fitting_run(spark, sf0001):
     root = tempfile.mkdtemp(prefix="model-test-")
     vec = store.publish(anomaly.vectors(spark, sf0001), root, "resource_vectors")
     fitted = {r["resource_id"]: (r["anomaly_score"], r["is_anomaly"]) for r in anomaly.detect(vec, root).collect()}
-    forest_version = store.current_version(spark, root, anomaly.FOREST_TABLE)
+    forest_version = store.current_version(spark, root, anomaly.MODEL_TABLE)
     again = {r["resource_id"]: (r["anomaly_score"], r["is_anomaly"])
              for r in anomaly.score_with_saved_model(vec, root).collect()}
     assert again == fitted
-    assert store.current_version(spark, root, anomaly.FOREST_TABLE) == forest_version
+    assert store.current_version(spark, root, anomaly.MODEL_TABLE) == forest_version
 
 
 def test_forecasts_do_not_depend_on_partitioning(spark):
@@ -222,3 +223,41 @@ def test_forecasts_do_not_depend_on_partitioning(spark):
     b = forecasting.forecast_rows(forecasting.fit_series(series.repartition(5), 3)).select(*cols).orderBy(
         "company", "date").toPandas()
     pd.testing.assert_frame_equal(a, b)
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 6, 7, 40, 102, 499, 1003])
+def test_quantiles_equal_numpy(spark, n):
+    draw = np.random.default_rng(n)
+    pdf = pd.DataFrame({"plain": draw.normal(size=n), "ties": draw.integers(0, 4, n).astype(float)})
+    gaps = pdf["plain"].where(draw.random(n) < 0.7)
+    df = spark.createDataFrame(pdf.assign(gaps=gaps)).replace(float("nan"), None)
+    probs = [0.25, 0.5, 0.75]
+    for found in (
+        quantiles.exact_quantiles(df, ["plain", "ties", "gaps"], probs),
+        quantiles.approximate_quantiles(df, ["plain", "ties", "gaps"], probs, 100_000),
+    ):
+        for name, values in (("plain", pdf["plain"]), ("ties", pdf["ties"]), ("gaps", gaps.dropna())):
+            assert found[name]["count"] == len(values)
+            if len(values):
+                assert [found[name][p] for p in probs] == pytest.approx(np.quantile(values, probs).tolist())
+
+
+def test_each_tree_draws_its_own_sample(spark, monkeypatch):
+    def listed(features, seed, psi):
+        """One node row per sampled resource in place of a tree."""
+        def rows(pdf):
+            out = pd.DataFrame(0, index=range(len(pdf)), columns=[c.split()[0] for c in iforest.NODE_SCHEMA.split(", ")])
+            return out.assign(tree_id=pdf["tree_id"].to_numpy(), node=pdf["resource_id"].str[1:].astype(int).to_numpy())
+        return rows
+
+    monkeypatch.setattr(iforest, "_tree_grower", listed)
+    rows = iforest.fit_forest(_vectors(spark, 512)).toPandas()
+    seen = rows.groupby("tree_id")["node"].apply(frozenset)
+    assert len(seen) == len(set(seen)) == 200 and all(len(s) == 256 for s in seen)
+
+
+def test_saved_model_is_one_unit(spark, sf0001):
+    anomaly.detect_anomalies(spark, sf0001)
+    before = anomaly.score_saved_model(spark, sf0001).orderBy("resource_id").collect()
+    anomaly.scaler_stats(spark, sf0001)
+    assert anomaly.score_saved_model(spark, sf0001).orderBy("resource_id").collect() == before

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendscope import schemas
-from spendscope.operators import cleanse, features, forecasting, incremental, reports
+from spendscope.operators import anomalies, cleanse, features, forecasting, incremental, reports
 from spendscope.plans import anomaly, cleaning, nightly, reporting
 from spendscope.sources import csv, extracts, store, tables
 from tests.compare import rows_of_spark
@@ -118,15 +118,31 @@ def test_nightly_chain_counts_match_the_jobs(spark, sf0001):
     assert fits.where("status = 'failed'").count() == 0
 
 
-def test_split_plan_for_hot_resources_matches_the_plain_plan(spark, clean):
+def test_features_do_not_depend_on_blocks(spark, clean):
     # Make one resource hot: its lines delivered 40 times over.
     hot_id = clean.where(F.col("resource_id").isNotNull()).select("resource_id").first()[0]
     copies = clean.where(F.col("resource_id") == hot_id).crossJoin(spark.range(40).select()).select(*clean.columns)
     rows = clean.unionByName(copies)
-    plain = features.build_features(rows)
-    split = features.build_features(rows, hot_rows=200, chunk_rows=45)
-    assert features.hot_resources(rows.where(F.col("resource_id").isNotNull()), 200).count() >= 1
-    assert rows_of_spark(split) == rows_of_spark(plain)
+    named = rows.where(F.col("resource_id").isNotNull())
+    whole = rows_of_spark(features.build_features(rows, block_rows=10**9))
+    for size in (1, 7, 45, 1000):
+        assert features.block_days(named, size).where("_blocks[0].block > 0").count() > 0
+        assert rows_of_spark(features.build_features(rows, block_rows=size)) == whole
+
+
+def test_report_jobs_publish_their_tables(spark, sf0001):
+    root = store.dataset_root(spark, sf0001)
+    for job, name in ((reporting.resources_table, "resources"), (reporting.daily_costs, "daily_costs"),
+                      (reporting.monthly_summary, "monthly_summary"), (reporting.waste_summary, "waste_summary")):
+        for _ in range(2):
+            assert rows_of_spark(job(spark, sf0001)) == rows_of_spark(store.read_published(spark, root, name))
+
+
+def test_recent_window_reads_only_its_months(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="window-")
+    rows = store.publish(cleaning.feature_rows(spark, sf0001), root, "billing_features", partition_by=["year", "month"])
+    plan = anomalies.recent_window(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: []" not in plan and "month" in plan.split("PartitionFilters: ")[1].split("]")[0]
 
 
 def test_positions_follow_the_order_across_tasks(spark):
