@@ -61,7 +61,6 @@ def drop_recurring_lines(docs: DataFrame, least_words: int = 5, least_lengths: i
     lines = tables.settled(
         docs.select("doc_id", length_class.alias("length_class"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
         .select("doc_id", "length_class", "place", line_templates(F.col("line"), least_words).alias("templates"))
-        .filter("templates IS NOT NULL")
     ).select("doc_id", "length_class", "place", F.explode("templates").alias("template"))
     recurring = (
         lines.groupBy("template")
