@@ -30,6 +30,12 @@ def feature_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return features.build_features(clean_rows(spark, sf_dir))
 
 
+def feature_windows_skewed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Feature rows of the pooled feed, where one shared cluster holds a third
+    of all lines and has many lines a day."""
+    return features.build_features(cleanse.clean_billing(tables.pooled_billing(spark, sf_dir)))
+
+
 def publish_clean(raw: DataFrame, root: str) -> DataFrame:
     """Clean ``raw`` and publish it as ``billing_clean``, counting during the
     write what cleaning saw: rows in, bad dates, credits, rows kept."""
@@ -204,3 +210,5 @@ SELECT line_id, date, resource_id, company, account_id, cloud_provider, service,
        zero_req_7d_sum, monthly_cost
 FROM m
 """
+
+FEATURE_WINDOWS_SKEWED_SQL = BILLING_FEATURES_SQL.replace("FROM billing_raw", "FROM pooled_billing")

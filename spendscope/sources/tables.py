@@ -26,6 +26,11 @@ def billing_raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "billing_raw", schemas.RAW_BILLING)
 
 
+def pooled_billing(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed of a shared platform, with the columns of ``billing_raw``."""
+    return read_table(spark, folder, "pooled_billing", schemas.RAW_BILLING)
+
+
 def resource_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "resource_catalogue", schemas.RESOURCE_CATALOGUE)
 

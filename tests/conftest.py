@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["billing_raw", "resource_catalogue", "instance_rates", "region_rates"]
+TABLES = ["billing_raw", "pooled_billing", "resource_catalogue", "instance_rates", "region_rates"]
 
 
 def data_root() -> str:
