@@ -29,22 +29,28 @@ def line_templates(line: Column, least_words: int) -> Column:
     plain = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^\s0-9]*+[0-9]\S*+", "0")).otherwise(line)
     split = F.split(F.trim(plain), " ")
 
-    def templates(found: Column) -> Column:
+    def hashed(found: Column) -> Column:
         count = F.size(found)
         width = F.ceil((count - LEADING_WORDS) / SEGMENTS).cast("int")
-        head = F.slice(found, 1, LEADING_WORDS)
         parts = [F.hash(F.slice(found, LEADING_WORDS + 1 + i * width, width)) for i in range(SEGMENTS)]
-        whole = F.xxhash64(count, head, *parts)
+        return F.when(
+            count >= least_words,
+            F.struct(count.alias("count"), F.hash(F.slice(found, 1, LEADING_WORDS)).alias("head"), F.array(*parts).alias("parts")),
+        )
+
+    def templates(line: Column) -> Column:
+        parts = [line["parts"][i] for i in range(SEGMENTS)]
+        whole = F.xxhash64(line["count"], line["head"], *parts)
         open_ones = [
-            F.xxhash64(count, head, F.lit(i), *(p for j, p in enumerate(parts) if j != i)) for i in range(SEGMENTS)
+            F.xxhash64(line["count"], line["head"], F.lit(i), *(p for j, p in enumerate(parts) if j != i))
+            for i in range(SEGMENTS)
         ]
-        return (
-            F.when(count >= 2 * least_words, F.array(whole, *open_ones))
-            .when(count >= least_words, F.array(whole))
+        return F.when(line["count"] >= 2 * least_words, F.array(whole, *open_ones)).when(
+            line["count"].isNotNull(), F.array(whole)
         )
 
-    # The words are bound once: a lambda's argument is not worked out again.
-    return F.transform(F.array(split), templates)[0]
+    # A lambda binds its argument once, so words and segments are worked out once.
+    return F.transform(F.transform(F.array(split), hashed), templates)[0]
 
 
 def drop_recurring_lines(docs: DataFrame, least_words: int = 5, least_lengths: int = 3) -> DataFrame:
