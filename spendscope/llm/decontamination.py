@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from spendscope.llm import tables, words
 
 #: Word positions that count, of windows of 12: each seed ignores another third.
-SEEDS = ("110110100111", "101011011101", "111001101011")
+#: Together they meet any passage of 12 words with one word replaced, and of 14
+#: with two; of 13 words with two replaced they miss 6 of the 78 placings.
+SEEDS = ("001110011111", "101011101110", "111110100101", "110010111011", "101101111001")
 SPAN = 12
 SHORTEST = 5
 #: Characters of benchmark text in one block.
@@ -80,18 +82,20 @@ class SeedIndex:
 
 
 def longest_overlap(left: np.ndarray, right: np.ndarray, distance: int, similarity: float) -> tuple[int, int, int]:
-    """First word in ``left``, length and equal words of the stretch, at the
-    given distance between the texts, that best exceeds the similarity."""
+    """First word in ``left``, length and equal words of the longest stretch,
+    at the given distance between the texts, whose share of equal words
+    reaches the similarity."""
     start = max(0, distance)
     size = min(len(left), len(right) + distance) - start
     equal = left[start : start + size] == right[start - distance : start - distance + size]
-    score = np.concatenate([[0.0], np.cumsum(np.where(equal, 1 - similarity, -similarity))])
-    gain = score - np.minimum.accumulate(score)
-    end = int(np.argmax(gain))
-    if not gain[end]:
-        return start, 0, 0
-    first = int(np.flatnonzero(score[: end + 1] == score[: end + 1].min())[-1])
-    return start + first, end - first, int(equal[first:end].sum())
+    same = np.concatenate([[0], np.cumsum(equal)])
+    # A stretch reaches the similarity if the score is no lower at its end than
+    # at its start; rounding makes equal scores equal.
+    score = np.round(same - similarity * np.arange(size + 1), 6)
+    firsts = np.searchsorted(-np.minimum.accumulate(score), -score)
+    end = int(np.argmax(np.arange(size + 1) - firsts))
+    first = int(firsts[end])
+    return start + first, end - first, int(same[end] - same[first])
 
 
 def find_overlaps(

@@ -28,6 +28,22 @@ def test_passages_are_found(spark):
         assert r.first_word == 50 and r.words == size and r.equal_words >= 0.8 * size
 
 
+def test_words_may_be_replaced_anywhere(spark):
+    draw = random.Random(14)
+    items = [sentence(draw, n) for n in (12, 14, 15, 18)]
+    texts, wanted = [], set()
+    for i, item in enumerate(items):
+        size = len(item.split())
+        # One word replaced, or two from 14 words on.
+        for places in [{p, q} for p in range(size) for q in range(p, size) if p == q or size >= 14]:
+            words = ["replaced" if p in places else word for p, word in enumerate(item.split())]
+            wanted.add((len(texts), i, size, size - len(places)))
+            texts.append(f"{sentence(draw, 20)} {' '.join(words)} {sentence(draw, 20)}")
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_overlaps(documents(spark, texts), table).collect()
+    assert {(r.doc_id, r.item_id, r.words, r.equal_words) for r in found} == wanted
+
+
 def test_blocks_give_the_same(spark, monkeypatch):
     draw = random.Random(11)
     items = [sentence(draw, 30) for _ in range(20)]
