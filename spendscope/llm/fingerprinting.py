@@ -2,7 +2,10 @@
 
 Wherever a common word stands, the next content words form a chain. Common
 words are spread evenly through running text but rare in menus and lists, so
-the set of chains describes what a document says. Documents are compared by
+the set of chains describes what a document says. A share of the single words
+joins them, all in a text without chains and ever fewer the more chains there
+are, so texts of every kind are described and a small edit changes the set a
+little. Documents are compared by
 the Jaccard similarity of their sets; two sets of very different size cannot
 be similar, so sizes are looked at first.
 """
@@ -27,15 +30,16 @@ ANCHORS = (
     "el y se no por con su para como los del las"
 )
 CHAIN = 2
-FEW_CHAINS = 8
+#: With this many chains, half of the single words join them.
+HALF_WORDS = 8
 
 _ANCHOR_HASHES = np.unique(words.word_hashes(ANCHORS))
 
 
 def signatures(text: str | None) -> np.ndarray:
-    """The sorted set of the text's chains as 32-bit numbers. A text with
-    fewer than ``FEW_CHAINS`` chains is described by its single words as well;
-    one without words has none."""
+    """The sorted set of the text's chains and of a share of its single words,
+    as 32-bit numbers. Words are chosen by their own number, so texts with
+    about as many chains choose the same ones. A text without words has none."""
     numbers = words.word_hashes(text)
     if not len(numbers):
         return np.zeros(0, np.uint32)
@@ -48,8 +52,8 @@ def signatures(text: str | None) -> np.ndarray:
     total = numbers[anchors]
     for step in range(CHAIN):
         total = words.mixed(total + numbers[content[following + step]])
-    if len(total) < FEW_CHAINS:
-        total = np.concatenate([total, numbers])
+    chosen = numbers >> np.uint64(32) < np.uint64((HALF_WORDS << 32) // (HALF_WORDS + len(total)))
+    total = np.concatenate([total, numbers[chosen]])
     return np.unique((total >> np.uint64(32)).astype(np.uint32))
 
 

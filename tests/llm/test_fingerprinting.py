@@ -35,6 +35,17 @@ def test_every_document_meets_the_next(spark):
     assert rows[len(texts) - 1].near_next == 1.0 and rows[len(texts) - 1].fingerprint == rows[len(texts) - 2].fingerprint
 
 
+def test_one_edit_changes_little():
+    draw = random.Random(15)
+    for chains in range(1, 30):
+        text = sentence(draw, 280).split()
+        for i in range(chains):
+            text[9 * i] = "the"
+        edited = ["replaced", *text[1:]]
+        left, right = (fingerprinting.signatures(" ".join(t)) for t in (text, edited))
+        assert fingerprinting.likeness(left, right) > 0.75
+
+
 def test_sizes_prune_the_comparison():
     left, right = np.arange(10, dtype=np.uint32), np.arange(5, 40, dtype=np.uint32)
     assert fingerprinting.likeness(left, right) == 5 / 40
