@@ -37,6 +37,32 @@ def test_unmarked_pages_lose_shared_lines(spark):
     assert out == {i: f"Title {i}\n\nBody of {i}" for i in range(4)}
 
 
+def test_passages_that_articles_share_are_kept(spark):
+    page = "<article><h1>{0}</h1><p>A passage that all quote</p><p>Body {0}</p></article>"
+    rows = [(i, f"http://h.example/n/{i}", page.format(i)) for i in range(5)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    out = {r.page_id: r.text for r in extraction.extract_main_text(pages).collect()}
+    assert out == {i: f"{i}\n\nA passage that all quote\n\nBody {i}" for i in range(5)}
+
+
+def test_unmarked_lines_go_at_the_edges_of_parts(spark):
+    rows = [(i, f"http://h.example/n/{i:02}", f"<p>Welcome to our site</p><p>Body of {i}</p>") for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    out = {r.page_id: r.text for r in extraction.extract_main_text(pages).collect()}
+    assert out == {i: f"Body of {i}" for i in range(40)}
+
+
+def test_class_words_around_the_article_mark_nothing():
+    for page in (
+        '<body class="has-sidebar"><article><p>Text</p></article>',
+        '<body><article class="post comments-open"><p>Text</p></article>',
+        '<div class="with-sidebar"><main><p>Text</p></main><div class="sidebar">Links</div></div>',
+        '<article><p>Text</p></article><div class="related"><article>Teaser</article></div>',
+        '<p>Text of the page</p><div class="related"><article>Teaser</article></div>',
+    ):
+        assert extraction.own_text(extraction.page_lines(page), None) in ("Text", "Text of the page")
+
+
 def test_longest_common_subsequence():
     for left in itertools.product("abc", repeat=4):
         for right in ("abca", "ccab", "b", "", "aabbcc"):
