@@ -46,10 +46,16 @@ def test_passages_that_articles_share_are_kept(spark):
 
 
 def test_unmarked_lines_go_at_the_edges_of_parts(spark):
-    rows = [(i, f"http://h.example/n/{i:02}", f"<p>Welcome to our site</p><p>Body of {i}</p>") for i in range(40)]
+    rows = [(i, f"http://h.example/n/{i}", f"<p>Welcome to our site</p><p>Body of {i}</p>") for i in range(8)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    out = {r.page_id: r.text for r in extraction.extract_main_text(pages).collect()}
-    assert out == {i: f"Body of {i}" for i in range(40)}
+    # Small parts are not joined, so some hold a single page.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = {r.page_id: r.text for r in extraction.extract_main_text(pages).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert out == {i: f"Body of {i}" for i in range(8)}
 
 
 def test_class_words_around_the_article_mark_nothing():
