@@ -15,9 +15,20 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from spendscope.plans import anomaly, cleaning, exchange, forecast, nightly, pricing, reporting
-
-_MODULES = [cleaning, reporting, pricing, anomaly, forecast, exchange, nightly]
+from spendscope.plans import (
+    anomaly,
+    cleaning,
+    exchange,
+    forecast,
+    movements,
+    nightly,
+    ownership,
+    planning,
+    pricing,
+    reporting,
+)
+
+_MODULES = [cleaning, reporting, pricing, ownership, planning, movements, anomaly, forecast, exchange, nightly]
 
 
 def jobs() -> dict:

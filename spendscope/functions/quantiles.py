@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # percentile_approx accuracy; its rank error is at most n / ACCURACY.
@@ -30,6 +30,15 @@ def long_values(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(F.inline(pairs)).where(F.col("v").isNotNull())
 
 
+def list_quantile(values: Column, p: float) -> Column:
+    """The interpolated quantile of a sorted array, NULL if it is empty. For
+    lists whose length has a bound, such as one value per day."""
+    at = p * (F.size(values) - 1)
+    below = F.floor(at).cast("int")
+    a, b = F.get(values, below), F.get(values, below + 1)
+    return F.when(F.size(values) > 0, F.coalesce(a + (b - a) * (at - below), a))
+
+
 def _between(a: float, b: float | None, part: float) -> float:
     return a if b is None or not part else a + (b - a) * part
 

@@ -37,15 +37,13 @@ def _cards(instance_rates: DataFrame, region_rates: DataFrame):
     return types, regions
 
 
-def price_usage(clean: DataFrame, instance_rates: DataFrame, region_rates: DataFrame) -> DataFrame:
-    """Price each clean row from the rate cards.
+def with_card_rates(rows: DataFrame, instance_rates: DataFrame, region_rates: DataFrame) -> DataFrame:
+    """``rows`` plus the hourly ``card_price`` of their provider and instance
+    type and the ``card_multiplier`` of their region.
 
-    Spark broadcasts the cards while they are small. The hourly price comes
-    by provider and instance type, falling back to the provider's default
-    type, times the region multiplier, likewise with a fallback region, a
-    reservation discount and the hours run, plus stored size for storage
-    services. Keeps all clean columns and adds price, multiplier,
-    type_fallback, region_fallback and priced_cost.
+    Types and regions that are not on the cards take the provider's default;
+    ``type_listed`` and ``region_listed`` tell which are. Spark broadcasts the
+    cards while they are small.
     """
     types, regions = _cards(instance_rates, region_rates)
     type_default = types.where("_type_default").select(
@@ -55,8 +53,8 @@ def price_usage(clean: DataFrame, instance_rates: DataFrame, region_rates: DataF
         F.col("_prov").alias("_rprov"), F.col("_mult").alias("_dmult")
     )
     row_type = F.lower(F.col("instance_type"))
-    df = (
-        clean.join(
+    return (
+        rows.join(
             types.select("_prov", "_type", "_price"),
             (F.col("cloud_provider") == F.col("_prov")) & (row_type == F.col("_type")),
             "left",
@@ -69,10 +67,26 @@ def price_usage(clean: DataFrame, instance_rates: DataFrame, region_rates: DataF
             "left",
         )
         .join(region_default, F.col("cloud_provider") == F.col("_rprov"), "left")
+        .select(
+            *rows.columns,
+            F.coalesce("_price", "_dprice").alias("card_price"),
+            F.coalesce("_mult", "_dmult").alias("card_multiplier"),
+            F.col("_price").isNotNull().alias("type_listed"),
+            F.col("_mult").isNotNull().alias("region_listed"),
+        )
     )
-    hours = F.col("usage_hours")
-    card_price = F.coalesce(F.col("_price"), F.col("_dprice"))
-    card_mult = F.coalesce(F.col("_mult"), F.col("_dmult"))
+
+
+def price_usage(clean: DataFrame, instance_rates: DataFrame, region_rates: DataFrame) -> DataFrame:
+    """Price each clean row from the rate cards.
+
+    The hourly price times the region multiplier, a reservation discount and
+    the hours run, plus stored size for storage services. Keeps all clean
+    columns and adds price, multiplier, type_fallback, region_fallback and
+    priced_cost.
+    """
+    df = with_card_rates(clean, instance_rates, region_rates)
+    hours, card_price, card_mult = F.col("usage_hours"), F.col("card_price"), F.col("card_multiplier")
     priced = hours.isNotNull() & card_price.isNotNull() & card_mult.isNotNull()
     discount = F.when(F.col("is_reserved") == F.lit(True), F.lit(RESERVED_DISCOUNT)).otherwise(F.lit(1.0))
     base = clip(card_price * card_mult * discount * hours, lo=0.0)
@@ -84,8 +98,8 @@ def price_usage(clean: DataFrame, instance_rates: DataFrame, region_rates: DataF
         *clean.columns,
         F.when(priced, card_price).alias("price"),
         F.when(priced, card_mult).alias("multiplier"),
-        F.when(card_price.isNotNull(), F.col("_price").isNull()).alias("type_fallback"),
-        F.when(card_mult.isNotNull(), F.col("_mult").isNull()).alias("region_fallback"),
+        F.when(card_price.isNotNull(), ~F.col("type_listed")).alias("type_fallback"),
+        F.when(card_mult.isNotNull(), ~F.col("region_listed")).alias("region_fallback"),
         F.when(priced, half_even(base + storage, 4)).alias("priced_cost"),
     )
 

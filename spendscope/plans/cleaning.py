@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.operators import cleanse, features
+from spendscope.operators import anomalies, cleanse, features, incremental
 from spendscope.plans.sqltext import fixed, mean_half_even, norm, r
 from spendscope.sources import store, tables
 
@@ -30,6 +30,22 @@ def feature_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return features.build_features(clean_rows(spark, sf_dir))
 
 
+def current_days(spark: SparkSession, sf_dir: str, columns: list[str]) -> DataFrame:
+    """The current clean row of each resource and day, cut to its date,
+    resource and ``columns`` before rows are shuffled."""
+    return incremental.current_rows(_billed(spark, sf_dir, columns))
+
+
+def recent_days(spark: SparkSession, sf_dir: str, columns: list[str]) -> DataFrame:
+    """As ``current_days``, for the last 31 dates of the feed."""
+    return incremental.current_rows(anomalies.recent_window(_billed(spark, sf_dir, columns)))
+
+
+def _billed(spark: SparkSession, sf_dir: str, columns: list[str]) -> DataFrame:
+    keys = ["date", "year", "month", "resource_id", "line_id", "ingested_at"]
+    return clean_rows(spark, sf_dir).where(F.col("resource_id").isNotNull()).select(*keys, *columns)
+
+
 def feature_windows_skewed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Feature rows of the pooled feed, where one shared cluster holds a third
     of all lines and has many lines a day."""
@@ -168,6 +184,18 @@ GROUP BY resource_id, date
 HAVING count(*) > 1
 """
 
+CURRENT_DAYS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY resource_id, date ORDER BY ingested_at DESC, line_id DESC) AS rn
+  FROM ({CLEAN_BILLING_SQL}) WHERE resource_id IS NOT NULL
+) WHERE rn = 1
+"""
+
+RECENT_DAYS_SQL = f"""
+WITH d AS ({CURRENT_DAYS_SQL})
+SELECT * FROM d WHERE date >= (SELECT max(date) FROM d) - 30
+"""
+
 _W7 = "OVER (PARTITION BY resource_id ORDER BY date, line_id ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"
 _W30 = "OVER (PARTITION BY resource_id ORDER BY date, line_id ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)"
 
