@@ -8,10 +8,14 @@ terms. Priors follow the usual additive forecasting model: Laplace(0,
 10) on seasonal coefficients. The maximum a posteriori estimate is found
 by iteratively reweighted ridge regression (the Laplace prior becomes a
 ridge penalty re-weighted by the last estimate), re-estimating the noise
-each round. Intervals are the 5th and 95th percentiles of simulated
-futures with new slope changes and observation noise resampled from the
-fit's residuals, seeded by a stable hash of the series, so reruns
-reproduce them.
+each round.
+
+The interval of a future day adds up what may be off: the coefficients, as far
+as history leaves them open, slope changes still to come, and daily noise. On a
+short history the yearly term is hardly known, and the interval says so. A
+second fit without the latest days checks the width: where the interval missed
+too many of them, it is widened. Over past days the interval spans the middle
+90% of the fit's residuals.
 
 A series is bounded by its days of history, so groups stay small whatever
 the size of the billing feed.
@@ -20,7 +24,6 @@ the size of the billing feed.
 from __future__ import annotations
 
 import sys
-import zlib
 
 import numpy as np
 import pandas as pd
@@ -42,7 +45,10 @@ SEASONALITY_PRIOR = 10.0
 TREND_PRIOR = 5.0
 SEASONALITIES = [(7.0, 3), (30.5, 5), (365.25, 10)]
 INTERVAL_WIDTH = 0.90
-N_SIMULATIONS = 1000
+# Deviations of a normal distribution that hold the middle 90%.
+NORMAL_WIDTH = 1.645
+# Latest days that the width is checked on, at most a quarter of the series.
+CHECKED_DAYS = 30
 IRLS_ROUNDS = 40
 
 SERIES_KEYS = ["level", "company", "service"]
@@ -84,7 +90,7 @@ class AdditiveModel:
         self.n_cp = len(self.cps)
         x = self._design(days)
         ys = y / self.scale
-        self.theta, self.sigma, self.sigma_pred = self._fit(x, ys)
+        self.theta, self.covariance, self.sigma_pred = self._fit(x, ys)
         self.resid = ys - x @ self.theta
 
     def _trend_design(self, t: np.ndarray) -> np.ndarray:
@@ -129,7 +135,7 @@ class AdditiveModel:
         resid = y - x @ theta
         dof = max(n - edf, 1.0)
         sigma_pred = max(float(np.sqrt(resid @ resid / dof)), sigma, 1e-4)
-        return theta, sigma, sigma_pred
+        return theta, np.linalg.inv(a), sigma_pred
 
     def components(self, days: np.ndarray) -> dict:
         x = self._design(days)
@@ -142,33 +148,31 @@ class AdditiveModel:
             start += width
         return {k: v * self.scale for k, v in parts.items()}
 
-    def simulate(self, days: np.ndarray, comps: dict, rng: np.random.Generator) -> np.ndarray:
-        """Simulated series (sims x rows): future slope changes at the
-        historical rate and size, plus observation noise."""
-        t = (days - self.start) / self.span
-        trend = comps["trend"] / self.scale
-        seasonal = (comps["weekly"] + comps["monthly"] + comps["yearly"]) / self.scale
-        sims = np.repeat(trend[None, :], N_SIMULATIONS, axis=0)
-        t_max = float(t.max())
-        if t_max > 1.0 and self.n_cp > 0:
-            lam = float(np.mean(np.abs(self.theta[2 : 2 + self.n_cp]))) + 1e-8
-            counts = rng.poisson(self.n_cp * (t_max - 1.0), size=N_SIMULATIONS)
-            most = int(counts.max()) if len(counts) else 0
-            if most > 0:
-                at = 1.0 + rng.random((N_SIMULATIONS, most)) * (t_max - 1.0)
-                size = rng.laplace(0.0, lam, (N_SIMULATIONS, most))
-                size[np.arange(most)[None, :] >= counts[:, None]] = 0.0
-                ramp = np.clip(t[None, None, :] - at[:, :, None], 0.0, None)
-                sims += np.einsum("sc,sct->st", size, ramp)
-        sims += seasonal[None, :]
-        # Observation noise is resampled from the fit's own residuals, so
-        # the interval follows their actual spread and tails.
-        sims += rng.choice(self.resid, size=sims.shape)
-        return sims * self.scale
-
-
-def _series_seed(level: str, company: str, service: str) -> int:
-    return zlib.crc32(f"{level}\x1f{company}\x1f{service}".encode("utf-8"))
+    def predict(self, days: np.ndarray) -> np.ndarray:
+        return self._design(days) @ self.theta * self.scale
+
+    def deviation(self, days: np.ndarray) -> np.ndarray:
+        """Standard deviation of the value of each day: from the coefficients,
+        from slope changes after the history at its rate and size, and noise."""
+        x = self._design(days)
+        variance = np.einsum("ij,jk,ik->i", x, self.covariance, x) + self.sigma_pred**2
+        if self.n_cp:
+            ahead = np.clip((days - self.start) / self.span - 1.0, 0.0, None)
+            size = float(np.mean(np.abs(self.theta[2 : 2 + self.n_cp])))
+            # Changes come n_cp times per span; one made u ago has moved the trend by size * u.
+            variance += self.n_cp * 2.0 * size**2 * ahead**3 / 3.0
+        return np.sqrt(variance) * self.scale
+
+
+def interval_width(days: np.ndarray, y: np.ndarray) -> float:
+    """Deviations that a 90% interval spans to each side: those of a normal
+    distribution, or more if a fit without the latest days needed more there."""
+    checked = min(CHECKED_DAYS, len(days) // 4)
+    if checked < 5:
+        return NORMAL_WIDTH
+    earlier = AdditiveModel(days[:-checked], y[:-checked])
+    off = np.abs(y[-checked:] - earlier.predict(days[-checked:])) / earlier.deviation(days[-checked:])
+    return max(NORMAL_WIDTH, float(np.quantile(off, INTERVAL_WIDTH)))
 
 
 def _status_row(tags: dict, points: int, status: str, reason, sigma=None, n_cp=None) -> dict:
@@ -200,11 +204,12 @@ def forecast_series(pdf: pd.DataFrame, horizon: int) -> pd.DataFrame:
         all_days = np.concatenate([days, future])
         comps = model.components(all_days)
         yhat = comps["trend"] + comps["weekly"] + comps["monthly"] + comps["yearly"]
-        rng = np.random.default_rng(_series_seed(tags["level"], tags["company"], tags["service"]))
-        sims = model.simulate(all_days, comps, rng)
         tail = (1.0 - INTERVAL_WIDTH) / 2.0
-        lower = np.minimum(np.quantile(sims, tail, axis=0), yhat)
-        upper = np.maximum(np.quantile(sims, 1.0 - tail, axis=0), yhat)
+        past_low, past_high = np.quantile(model.resid * model.scale, [tail, 1.0 - tail])
+        aside = interval_width(days, y) * model.deviation(future)
+        past = np.zeros(len(days))
+        lower = np.minimum(yhat + np.r_[past + past_low, -aside], yhat)
+        upper = np.maximum(yhat + np.r_[past + past_high, aside], yhat)
         dates = (epoch + all_days.astype("int64").astype("timedelta64[D]")).astype("datetime64[D]")
         m = len(all_days)
         nan = np.array([np.nan])

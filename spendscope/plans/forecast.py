@@ -42,12 +42,17 @@ def fitted_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.publish(forecasting.fit_series(series), root, "forecast_fits")
 
 
+def publish_alerts(forecasts: DataFrame, root: str) -> DataFrame:
+    """Publish the budget alerts that forecasts raise, also when there are none."""
+    alerts = spend.budget_alerts(spend.monthly_forecast(forecasts), spend.budget_baseline(forecasts))
+    return store.publish(alerts, root, "budget_alerts")
+
+
 def publish_forecasts(fitted: DataFrame, root: str) -> DataFrame:
     """Publish forecasts and the budget alerts computed from them; log the
     horizon total per company and any failed series."""
     forecasts = store.publish(forecasting.forecast_rows(fitted), root, "forecasts")
-    alerts = spend.budget_alerts(spend.monthly_forecast(forecasts), spend.budget_baseline(forecasts))
-    alerts = store.publish(alerts, root, "budget_alerts")
+    alerts = publish_alerts(forecasts, root)
     for row in spend.forecast_totals(forecasts).collect():
         log.info("90-day forecast %s: %.2f", row["company"], row["total_forecast"])
     for row in forecasting.fit_status(fitted).where("status = 'failed'").collect():

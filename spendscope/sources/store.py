@@ -6,7 +6,9 @@ Layout under an output root::
     <root>/<table>/version=<v>/...        data files of one version
     <root>/<table>/_published/version=<v>  marker written after the data
 
-A version id sorts by creation time. A run that stops before its marker is
+A version that replaces some partitions of the one before holds only those; its
+marker lists the partition folders of earlier versions that still belong to the
+table. A version id sorts by creation time. A run that stops before its marker is
 written leaves an invisible folder behind; the rerun writes a new version.
 Old versions are kept; pruning them is left to the storage retention
 policy of the deployment.
@@ -90,13 +92,44 @@ def publish(
     return reader.load(path).select(*df.columns)
 
 
+def replace_partitions(
+    df: DataFrame, root: str, name: str, partition_by: list[str], replaced: list[tuple]
+) -> DataFrame:
+    """Publish a version of table ``name`` whose partitions ``replaced`` (one
+    tuple of the whole-number values of ``partition_by`` each) hold the rows of
+    ``df`` and nothing else. All other partitions keep their files.
+
+    ``df`` has no rows of other partitions, and may have none of a replaced
+    one. It may be computed from the current version, which stays as it is.
+    """
+    spark = df.sparkSession
+    gone = {"/".join(f"{c}={v}" for c, v in zip(partition_by, values)) for values in replaced}
+    kept = [f for f in _folders(read_published(spark, root, name)) if f.split("/", 1)[1] not in gone]
+    version = new_version()
+    path = version_path(root, name, version)
+    # Few files for each partition, and no task that holds a large one whole.
+    balanced = df.hint("rebalance", *partition_by)
+    balanced.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    folders = kept + _folders(spark.read.schema(df.schema).parquet(path))
+    if not folders:
+        return publish(df.limit(0), root, name)
+    mark_published(spark, root, name, version, folders)
+    return read_published(spark, root, name).select(*df.columns)
+
+
+def _folders(table: DataFrame) -> list[str]:
+    """The folders that hold the files of a published table, from ``version=`` on."""
+    return sorted({"version=" + f.rsplit("/", 1)[0].split("/version=", 1)[1] for f in table.inputFiles()})
+
+
 def version_path(root: str, name: str, version: str) -> str:
     return f"{root}/{name}/version={version}"
 
 
-def mark_published(spark: SparkSession, root: str, name: str, version: str) -> None:
-    """Make a fully written version the current one."""
-    marker = spark.range(1).select(F.lit(version).alias("published"))
+def mark_published(spark: SparkSession, root: str, name: str, version: str, folders: list[str] | None = None) -> None:
+    """Make a fully written version the current one. ``folders`` lists where
+    its files are, if not all in the version's own folder."""
+    marker = spark.createDataFrame([(version, folders)], "published string, folders array<string>")
     marker.coalesce(1).write.mode("errorifexists").parquet(f"{root}/{name}/_published/version={version}")
 
 
@@ -119,7 +152,13 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     version = current_version(spark, root, name)
     if version is None:
         raise FileNotFoundError(f"table {name} has not been published under {root}")
-    return spark.read.parquet(f"{root}/{name}/version={version}")
+    marker = spark.read.schema("folders array<string>").parquet(f"{root}/{name}/_published/version={version}")
+    folders = marker.first()["folders"]
+    if folders is None:
+        return spark.read.parquet(version_path(root, name, version))
+    # The version a file came from is a folder level like the partitions.
+    paths = [f"{root}/{name}/{folder}" for folder in folders]
+    return spark.read.option("basePath", f"{root}/{name}").parquet(*paths).drop("version")
 
 
 def dataset_root(spark: SparkSession, folder: str) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spendscope.functions import quantiles
 from spendscope.operators import anomalies, forecasting, iforest, reports, spend
-from spendscope.plans import anomaly, reporting
+from spendscope.plans import anomaly, forecast, reporting
 from spendscope.schemas import MODEL_FEATURES
 
 
@@ -200,6 +200,37 @@ def test_backtest_scores_held_out_days(spark):
     assert rows["tiny"]["predicted_days"] == 0 and rows["tiny"]["mae"] is None
 
 
+@pytest.mark.parametrize("history", [60, 180, 400])
+def test_intervals_hold_nine_in_ten_later_days(history):
+    """Made-up spend with a drifting level, weekly rhythm and noise."""
+    held = []
+    for seed in range(40):
+        draw = np.random.default_rng(seed)
+        level = 100 + np.cumsum(draw.normal(0, 0.4, history + 30))
+        y = level * (1 + 0.1 * np.sin(np.arange(history + 30) * 2 * np.pi / 7)) + draw.normal(0, 4, history + 30)
+        days = pd.date_range("2024-01-01", periods=history + 30).date
+        past = pd.DataFrame({"level": "company", "company": str(seed), "service": "ALL", "key": str(seed), "ds": days[:history], "y": y[:history]})
+        out = forecasting.forecast_series(past, horizon=30)
+        later = out[out["is_forecast"] == True]
+        held.append(np.mean((y[history:] >= later["yhat_lower"]) & (y[history:] <= later["yhat_upper"])))
+    assert 0.8 <= np.mean(held) <= 0.99
+
+
+def test_published_intervals_are_ordered_and_hold_history(spark, sf0001):
+    rows = forecast.forecast_intervals(spark, sf0001).collect()
+    assert rows and all(r["ordered"] and r["mean_width"] > 0 for r in rows)
+    assert all(0.8 <= r["coverage"] <= 0.97 for r in rows if r["points"] >= 60)
+
+
+def test_watchlist_has_the_flagged_resources_and_their_savings(spark, sf0001):
+    rows = anomaly.anomaly_watchlist(spark, sf0001).collect()
+    flagged = {r["resource_id"]: r["anomaly_score"] for r in anomaly.score_saved_model(spark, sf0001).where("is_anomaly = 1").collect()}
+    assert rows and {r["resource_id"]: r["anomaly_score"] for r in rows} == flagged
+    savings = {r["resource_id"]: r["s"] for r in reporting.waste_summary(spark, sf0001).groupBy("resource_id").agg(F.sum("est_monthly_savings").alias("s")).collect()}
+    assert all(r["est_monthly_savings"] == pytest.approx(savings.get(r["resource_id"]) or 0.0, abs=0.01) for r in rows)
+    assert [r["anomaly_score"] for r in rows] == sorted((r["anomaly_score"] for r in rows), reverse=True)
+
+
 def test_saved_model_scores_match_the_fitting_run(spark, sf0001):
     import tempfile
 
