@@ -8,10 +8,14 @@ so lines that differ in one variable field still share a template.
 A template recurs if documents of several lengths have it. Copies of one
 document, edited or not, have about the same length: what only they share is
 left to the removal of duplicate documents, and their text stays whole here.
+Lengths are the same if they differ by less than about an eighth, or by 128
+characters in long documents.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,21 +57,36 @@ def line_templates(line: Column, least_words: int) -> Column:
     return F.transform(F.transform(F.array(split), hashed), templates)[0]
 
 
+def length_class(text: Column) -> Column:
+    """One of 64 bits for the class of a text's length. Classes widen with the
+    length, by an eighth each, up to 1024 characters, and are 128 wide beyond."""
+    length = F.length(text)
+    narrow = F.floor(F.log(F.greatest(length, F.lit(1))) / math.log(1.125))
+    wide = F.floor(length / 128) - 8 + math.floor(math.log(1024) / math.log(1.125)) + 1
+    return F.call_function(
+        "shiftleft", F.lit(1).cast("long"), (F.when(length < 1024, narrow).otherwise(wide) % 64).cast("int")
+    )
+
+
 def drop_recurring_lines(docs: DataFrame, least_words: int = 5, least_lengths: int = 3) -> DataFrame:
     """``docs`` without the lines whose template recurs, in all documents.
 
     A template recurs if its documents fall into ``least_lengths`` classes of
-    text length or more, each 128 characters wide. The classes are marked in
-    64 bits, so the count needs no list of documents. Lines under
+    text length or more. The classes are marked in 64 bits, so the count needs
+    no list of documents. Lines under
     ``least_words`` words stay. A NULL text stays NULL; a text may become
-    empty. Rows and all other columns are kept, and rows that share a
-    document id lose the same line numbers. Needs ``doc_id`` and ``text``.
+    empty. Rows and all other columns are kept; texts that share a document id
+    are told apart by their content. Needs ``doc_id`` and ``text``.
     """
-    length_class = F.expr("shiftleft(1L, cast(length(text) div 128 % 64 AS int))")
+    content = F.xxhash64("text")
     lines = tables.settled(
-        docs.select("doc_id", length_class.alias("length_class"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-        .select("doc_id", "length_class", "place", line_templates(F.col("line"), least_words).alias("templates"))
-    ).select("doc_id", "length_class", "place", F.explode("templates").alias("template"))
+        docs.select(
+            "doc_id",
+            content.alias("content"),
+            length_class(F.col("text")).alias("length_class"),
+            F.posexplode(F.split("text", "\n")).alias("place", "line"),
+        ).select("doc_id", "content", "length_class", "place", line_templates(F.col("line"), least_words).alias("templates"))
+    ).select("doc_id", "content", "length_class", "place", F.explode("templates").alias("template"))
     recurring = (
         lines.groupBy("template")
         .agg(F.bit_or("length_class").alias("classes"))
@@ -76,15 +95,16 @@ def drop_recurring_lines(docs: DataFrame, least_words: int = 5, least_lengths: i
     )
     dropped = (
         lines.join(recurring, "template", "left_semi")
-        .groupBy("doc_id")
+        .groupBy("doc_id", "content")
         .agg(F.collect_set("place").alias("places"))
-        .select(F.col("doc_id").alias("from_doc"), "places")
+        .select(F.col("doc_id").alias("from_doc"), "content", "places")
     )
     kept = F.array_join(
         F.filter(F.split(docs["text"], "\n"), lambda line, place: ~F.array_contains(dropped["places"], place)), "\n"
     )
     text = F.when(dropped["places"].isNull(), docs["text"]).otherwise(kept).alias("text")
-    return docs.join(dropped, docs["doc_id"] == dropped["from_doc"], "left").select(
+    same = (docs["doc_id"] == dropped["from_doc"]) & (F.xxhash64(docs["text"]) == dropped["content"])
+    return docs.join(dropped, same, "left").select(
         *[text if name == "text" else docs[name] for name in docs.columns]
     )
 

@@ -27,6 +27,35 @@ def test_recurring_templates_are_dropped(spark):
     assert {r.doc_id: r.text for r in out.collect()} == dict(enumerate(wanted))
 
 
+def test_many_short_messages_with_one_footer(spark):
+    draw = random.Random(4)
+    footer = "sent from my made up phone in a hurry"
+    own = [sentence(draw, draw.randint(3, 25)) for _ in range(200)]
+    rows = linededup.drop_recurring_lines(documents(spark, [f"{text}\n{footer}" for text in own])).collect()
+    assert {r.doc_id: r.text for r in rows} == dict(enumerate(own))
+
+
+def test_short_copies_stay_whole(spark):
+    draw = random.Random(9)
+    lines = [sentence(draw, 8) for _ in range(3)]
+    texts = []
+    for i in range(60):
+        words = "\n".join(lines).split(" ")
+        words[i % len(words)] = words[i % len(words)][::-1]
+        texts.append(" ".join(words))
+    rows = linededup.drop_recurring_lines(documents(spark, texts)).collect()
+    assert {r.doc_id: r.text for r in rows} == dict(enumerate(texts))
+
+
+def test_texts_under_one_id_are_told_apart(spark):
+    draw = random.Random(2)
+    shared, own = sentence(draw, 12), sentence(draw, 12)
+    docs = documents(spark, [f"{sentence(draw, 20 * i)}\n{shared}" for i in range(1, 9)])
+    other = documents(spark, [f"{sentence(draw, 6)}\n{own}"])
+    found = [r.text for r in linededup.drop_recurring_lines(docs.unionAll(other)).filter("doc_id = 0").collect()]
+    assert sum(own in text for text in found) == 1 and not any(shared in text for text in found)
+
+
 def test_plan_has_no_python(spark):
     plan = linededup.drop_recurring_lines(documents(spark, ["a b c d e f"]))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Pandas" not in plan

@@ -32,6 +32,12 @@ def test_ids_equal_the_tokenizers():
         assert np.frombuffer(encoder.ids(text), "<u4").tolist() == reference_ids(text), text
 
 
+def test_ids_of_very_long_texts():
+    encoder = tokens.CachedEncoder(tokens.rank_file())
+    for text in (" " * 2_000_000, "a <|endoftext|>" + "\n" * 1_100_000 + "b", "a" * 2_000_000, "!" * 2_000_000):
+        assert np.frombuffer(encoder.ids(text), "<u4").tolist() == reference_ids(text)
+
+
 def test_every_id_lies_in_one_piece(spark):
     draw = random.Random(2)
     texts = ODD + [sentence(draw, n) for n in (1, 30, 400, 9000)] + [sentence(random.Random(3), 40)] * 60
