@@ -29,6 +29,7 @@ from spendscope.llm.words import mixed
 _SHORT_LAGS = 8
 #: Words of the texts that are read together; a longer text is read alone.
 _WORDS_AT_ONCE = 1 << 19
+_BYTES_AT_ONCE = 1 << 22
 
 FOUND = "starts array<long>, lengths array<long>, periods array<long>, collapsed string"
 
@@ -155,6 +156,14 @@ def kept_words(size: int, start: np.ndarray, length: np.ndarray, period: np.ndar
     return np.cumsum(change[:-1]) == 0
 
 
+def _parts(texts: pd.Series) -> Iterator[pd.Series]:
+    """The texts in order, a few million bytes at a time: split words take many
+    times the memory of their text."""
+    ends = texts.str.len().fillna(0).cumsum() // _BYTES_AT_ONCE
+    for _, part in texts.groupby(ends.to_numpy()):
+        yield part
+
+
 def find_repetition(text: Column, least: int = 12) -> Column:
     """The runs of each text and the text without their repeated words.
 
@@ -166,15 +175,14 @@ def find_repetition(text: Column, least: int = 12) -> Column:
 
     @F.pandas_udf(FOUND)
     def find(texts: pd.Series) -> pd.DataFrame:
-        split = [(text or b"").split() for text in texts]
-        runs = runs_of_texts(split, least)
-        collapsed = []
-        for words, found in zip(split, runs):
-            if len(found[0]):
-                words = [words[i] for i in np.flatnonzero(kept_words(len(words), *found))]
-            collapsed.append(b" ".join(words).decode("utf-8", "replace"))
-        columns = {name: [found[i] for found in runs] for i, name in enumerate(["starts", "lengths", "periods"])}
-        return pd.DataFrame({**columns, "collapsed": collapsed})
+        rows = []
+        for part in _parts(texts):
+            split = [(text or b"").split() for text in part]
+            for words, found in zip(split, runs_of_texts(split, least)):
+                if len(found[0]):
+                    words = [words[i] for i in np.flatnonzero(kept_words(len(words), *found))]
+                rows.append((*found, b" ".join(words).decode("utf-8", "replace")))
+        return pd.DataFrame(rows, columns=["starts", "lengths", "periods", "collapsed"])
 
     return find(text.cast("binary"))
 
