@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 
 from spendscope import schemas
 from spendscope.functions import clip, exact_mean, exact_sum, flag, half_even, scaled
+from spendscope.sources import store
 
 # Rows are ordered by day, then feed line id, within each resource.
 _ORDER = ["date", "line_id"]
 
 # Lines of a resource after which a new block begins on the next day.
 BLOCK_ROWS = 100_000
+# Days of resources with several blocks that are sent to every task.
+BROADCAST_ROWS = 100_000
 # The longest trailing window, in lines.
 LONGEST_WINDOW = 30
 
@@ -42,14 +45,7 @@ def build_features(clean: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     do not depend on how rows were partitioned or summed.
     """
     rows = clean.where(F.col("resource_id").isNotNull())
-    days = block_days(rows, block_rows)
-    # A resource that fits one block has no row in ``days``.
-    first = F.array(F.struct(F.lit(0).cast("long").alias("block"), F.lit(False).alias("before")))
-    placed = (
-        rows.join(days, ["resource_id", "date"], "left")
-        .withColumn("_at", F.explode(F.coalesce("_blocks", first)))
-        .withColumns({"_block": F.col("_at.block"), "_before": F.col("_at.before")})
-    )
+    placed = _in_blocks(rows, block_rows)
 
     def trailing(lines: int):
         """The current row and up to ``lines - 1`` preceding rows of a resource."""
@@ -60,6 +56,29 @@ def build_features(clean: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     return _finish(_window_signals(placed, trailing(7), trailing(LONGEST_WINDOW), monthly).where(~F.col("_before")))
 
 
+def _in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
+    """``rows`` with their ``_block``, ``_month_cost`` and, where a row only
+    comes before a block, ``_before``.
+
+    The table of blocks is worked out first. Mostly no resource has more than
+    one, and the lines go to their windows without a join.
+    """
+    store.ensure_checkpoint_dir(rows.sparkSession)
+    days = block_days(rows, block_rows).checkpoint(eager=True)
+    count = days.count()
+    if not count:
+        return rows.withColumns(
+            {"_block": F.lit(0).cast("long"), "_before": F.lit(False), "_month_cost": F.lit(None).cast("long")}
+        )
+    # A resource that fits one block has no row in ``days``.
+    first = F.array(F.struct(F.lit(0).cast("long").alias("block"), F.lit(False).alias("before")))
+    return (
+        rows.join(F.broadcast(days) if count <= BROADCAST_ROWS else days, ["resource_id", "date"], "left")
+        .withColumn("_at", F.explode(F.coalesce("_blocks", first)))
+        .withColumns({"_block": F.col("_at.block"), "_before": F.col("_at.before")})
+    )
+
+
 def block_days(rows: DataFrame, block_rows: int) -> DataFrame:
     """For resources of more than one block, each day's ``_blocks`` and the
     cost of its month, ``_month_cost``.

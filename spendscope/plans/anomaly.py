@@ -6,9 +6,10 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendscope.operators import anomalies, iforest, reports
-from spendscope.plans.cleaning import BILLING_FEATURES_SQL, feature_rows
+from spendscope.plans.cleaning import BILLING_FEATURES_SQL, clean_rows, feature_rows
 from spendscope.plans.sqltext import fixed
 from spendscope.schemas import MODEL_FEATURES
 from spendscope.sources import store
@@ -23,7 +24,9 @@ SCORES_TABLE = "anomaly_scores"
 
 
 def recent_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return anomalies.recent_window(feature_rows(spark, sf_dir))
+    """Feature rows of the last dates; the latest one is read from the clean rows."""
+    billed = clean_rows(spark, sf_dir).where(F.col("resource_id").isNotNull())
+    return anomalies.recent_window(feature_rows(spark, sf_dir), billed.agg(F.max("date")).first()[0])
 
 
 def vectors(spark: SparkSession, sf_dir: str) -> DataFrame:

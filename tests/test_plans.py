@@ -37,10 +37,11 @@ def test_no_python_and_no_global_window(spark, sf001, job):
 
 
 def test_feature_windows_share_one_shuffle(spark, sf001):
-    plan = _plan(features.build_features(cleanse.clean_billing(tables.billing_raw(spark, sf001))))
-    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
-    # The others move one count per resource and day.
-    assert len([keys for keys in exchanges if "_block" in keys]) == 1 and len(exchanges) == 3
+    clean = cleanse.clean_billing(tables.billing_raw(spark, sf001))
+    # With blocks or without, all lines are shuffled once.
+    for block_rows in (features.BLOCK_ROWS, 200):
+        exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", _plan(features.build_features(clean, block_rows)))
+        assert len(exchanges) == 1 and ("_block" in exchanges[0]) == (block_rows == 200)
 
 
 def test_scans_read_only_needed_columns(spark, sf001):
