@@ -1,14 +1,20 @@
 """Score documents by masked pseudo-likelihood under a window network.
 
 A small network sees two words on each side of a masked word and predicts it.
-The sum of the logarithms of all words' probabilities scores a document. A
-word's probability is that of its class, from the network, times its share of
-the class in the whole corpus, so no step needs a vocabulary-wide softmax.
+The sum of the logarithms of all words' probabilities scores a document.
+
+All distinct words are counted in a table that grows with the corpus. The most
+common words are entries of their own in the network; each other word shares an
+entry with some more, and its probability is that of the entry times its share
+of the entry's count. So a word seen once is scored as one, whatever the size
+of the corpus. The network predicts an entry in two steps, its class and its
+place in the class, both from the words around, so no step needs a softmax over
+all entries.
 
 The network is trained on all documents where they lie: every task starts from
 the same weights and takes steps on its own documents, and the tasks' weights
 are averaged by words seen. Each round continues from the last average with
-other positions of every text.
+other positions of every text; over the rounds every word is masked once.
 """
 
 from __future__ import annotations
@@ -22,124 +28,205 @@ from pyspark.sql import functions as F
 
 from spendscope.llm import tables, words
 
-#: Words are hashed to this many buckets; the model's size is fixed by it.
-BUCKETS = 1 << 13
+#: Common words with an entry of their own, and entries that the others share.
+#: They fix the size of the network, not that of the vocabulary.
+COMMON = 6144
+SHARED_BITS = 11
+ENTRIES = COMMON + (1 << SHARED_BITS)
 CLASSES = 64
+PLACES = ENTRIES // CLASSES
 WIDTH = 12
 HIDDEN = 24
 AROUND = (-2, -1, 1, 2)
-SHAPES = ((BUCKETS + 1, WIDTH), (len(AROUND) * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
-#: A bucket outside the text, before its first and after its last word.
-EDGE = BUCKETS
-
-
-def word_buckets(text: str | None) -> np.ndarray:
-    return (words.word_hashes(text) >> np.uint64(64 - 13)).astype(np.int64)
+#: An entry outside the text, before its first and after its last word.
+EDGE = ENTRIES
+#: Vectors of the words around; the hidden layer; classes; the second hidden
+#: layer, which also sees the class; places in the class.
+SHAPES = (
+    (ENTRIES + 1, WIDTH),
+    (len(AROUND) * WIDTH, HIDDEN),
+    (HIDDEN,),
+    (HIDDEN, CLASSES),
+    (CLASSES,),
+    (HIDDEN, HIDDEN),
+    (CLASSES, HIDDEN),
+    (HIDDEN, PLACES),
+)
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """``word`` (its 64-bit hash) and ``n``, how often it occurs in all documents."""
 
-
-def word_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each bucket's class and the logarithm of its share of the class.
-    Buckets are dealt to classes by frequency, so each class has common words."""
-    order = np.argsort(-counts, kind="stable")
-    classes = np.empty(BUCKETS, np.int64)
-    classes[order] = np.arange(BUCKETS) % CLASSES
-    smooth = counts + 1.0
-    return classes, np.log(smooth / np.bincount(classes, smooth, CLASSES)[classes]).astype(np.float32)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [words.word_hashes(text) for text in batch["text"]]
+            if found:
+                word, n = np.unique(np.concatenate(found), return_counts=True)
+                yield pd.DataFrame({"word": word.view(np.int64), "n": n})
+
+    return docs.select("text").mapInPandas(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+class Vocabulary:
+    """The network's entries: which one a word has, and how often each occurs."""
+
+    def __init__(self, common: np.ndarray, counts: np.ndarray):
+        """``common``: hashes of the common words; ``counts``: of all entries,
+        the common words' first, in the same order."""
+        order = np.argsort(common)
+        self.sorted = common[order]
+        # Entries are dealt to classes by frequency, so each class has common ones.
+        rank = np.empty(ENTRIES, np.int64)
+        rank[np.argsort(-counts, kind="stable")] = np.arange(ENTRIES)
+        self.code = rank % CLASSES * PLACES + rank // CLASSES
+        self.common_code = self.code[: len(common)][order]
+        smooth = np.empty(ENTRIES)
+        smooth[self.code] = counts + 0.01
+        grid = smooth.reshape(CLASSES, PLACES)
+        self.log_class = np.log(grid.sum(axis=1) / grid.sum()).astype(np.float32)
+        self.log_place = np.log(grid / grid.sum(axis=1, keepdims=True)).astype(np.float32)
+
+    def entries(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The entry of each word, and whether it shares it."""
+        shared = COMMON + (hashes >> np.uint64(64 - SHARED_BITS)).astype(np.int64)
+        if not len(self.sorted):
+            return self.code[shared], np.ones(len(hashes), bool)
+        at = np.minimum(np.searchsorted(self.sorted, hashes), len(self.sorted) - 1)
+        own = self.sorted[at] == hashes
+        return np.where(own, self.common_code[at], self.code[shared]), ~own
+
+
+def learn_vocabulary(counted: DataFrame, common: int = COMMON) -> tuple[Vocabulary, DataFrame]:
+    """The entries, and the table of all words that share one: ``word`` and
+    ``log_share``, the logarithm of its share of the entry. At most ``common``
+    words, the most frequent, have entries of their own."""
+    top = counted.orderBy(F.desc("n"), "word").limit(common).toPandas()
+    counts = np.zeros(ENTRIES)
+    counts[: len(top)] = top["n"]
+    rare = counted
+    if len(top):
+        last_n, last_word = int(top["n"].iloc[-1]), int(top["word"].iloc[-1])
+        rare = counted.filter((F.col("n") < last_n) | ((F.col("n") == last_n) & (F.col("word") > last_word)))
+    rare = rare.withColumn("entry", F.shiftrightunsigned("word", 64 - SHARED_BITS))
+    # As many rows as there are shared entries.
+    totals = rare.groupBy("entry").agg(F.sum("n").alias("total"))
+    held = totals.toPandas()
+    counts[COMMON + held["entry"].to_numpy(int)] = held["total"]
+    shares = rare.join(F.broadcast(totals), "entry").select("word", F.log(F.col("n") / F.col("total")).alias("log_share"))
+    return Vocabulary(top["word"].to_numpy(np.int64).view(np.uint64), counts), shares
+
+
+def _exp_sums(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The exponentials of all numbers, written over them, and each row's sum."""
+    np.exp(raw, out=raw)
+    return raw, raw @ np.ones(raw.shape[1], np.float32)
 
 
 class WindowNetwork:
-    def __init__(self, flat: np.ndarray | None = None):
+    def __init__(self, vocabulary: Vocabulary, flat: np.ndarray | None = None):
         if flat is None:
             draw = np.random.default_rng(11)
             flat = np.concatenate([draw.normal(0, 0.2, s).ravel() if len(s) > 1 else np.zeros(s) for s in SHAPES])
         sizes = np.cumsum([int(np.prod(s)) for s in SHAPES])[:-1]
+        self.vocabulary = vocabulary
         self.parts = [x.reshape(s).astype(np.float32) for x, s in zip(np.split(flat, sizes), SHAPES)]
-        self.past = [np.full(BUCKETS + 1, 0.1, np.float32), *(np.ones_like(p) for p in self.parts[1:])]
+        self.past = [np.full(ENTRIES + 1, 0.1, np.float32), *(np.ones_like(p) for p in self.parts[1:])]
 
     def flat(self) -> np.ndarray:
         return np.concatenate([p.ravel() for p in self.parts])
 
-    def _forward(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        table, inner, inner_bias, outer, outer_bias = self.parts
-        seen = table[context].reshape(len(context), -1)
+    def _forward(self, context: np.ndarray, classes: np.ndarray):
+        table, inner, inner_bias, outer, outer_bias, middle, of_class, last = self.parts
+        seen = table.take(context, axis=0).reshape(len(context), -1)
         hidden = np.tanh(seen @ inner + inner_bias)
-        raw = hidden @ outer + outer_bias
-        raw -= raw.max(axis=1, keepdims=True)
-        return seen, hidden, raw
-
-    def log_chances(self, context: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        _, _, raw = self._forward(context)
-        return raw[np.arange(len(raw)), classes] - np.log(np.exp(raw).sum(axis=1))
-
-    def step(self, context: np.ndarray, classes: np.ndarray, rate: float) -> None:
+        # Both steps start from the words' frequencies; the network learns the rest.
+        first = hidden @ outer + (outer_bias + self.vocabulary.log_class)
+        deeper = np.tanh(hidden @ middle + of_class.take(classes, axis=0))
+        second = deeper @ last
+        second += self.vocabulary.log_place.take(classes, axis=0)
+        return seen, hidden, first, deeper, second
+
+    def log_chances(self, context: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """The logarithm of each masked entry's probability between the entries around it."""
+        classes, places = np.divmod(entries, PLACES)
+        _, _, first, _, second = self._forward(context, classes)
+        row = np.arange(len(entries))
+        chosen = first[row, classes] + second[row, places]
+        return chosen - np.log(_exp_sums(first)[1]) - np.log(_exp_sums(second)[1])
+
+    def step(self, context: np.ndarray, entries: np.ndarray, rate: float) -> None:
         """One step on a batch of masked words. Each weight's rate, and that of
         each word's vector, falls with the slopes it has seen (Adagrad)."""
-        table, inner, inner_bias, outer, outer_bias = self.parts
-        seen, hidden, raw = self._forward(context)
-        error = np.exp(raw)
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(error)), classes] -= 1
-        inward = (error @ outer.T) * (1 - hidden**2)
+        table, inner, _, outer, _, middle, _, last = self.parts
+        classes, places = np.divmod(entries, PLACES)
+        seen, hidden, first, deeper, second = self._forward(context, classes)
+        row = np.arange(len(entries))
+        error, total = _exp_sums(first)
+        error /= total[:, None]
+        error[row, classes] -= 1
+        finer, total = _exp_sums(second)
+        finer /= total[:, None]
+        finer[row, places] -= 1
+        deep = (finer @ last.T) * (1 - deeper**2)
+        inward = (error @ outer.T + deep @ middle.T) * (1 - hidden**2)
         backward = (inward @ inner.T).reshape(-1, WIDTH)
-        slopes = (seen.T @ inward, inward.sum(axis=0), hidden.T @ error, error.sum(axis=0))
+        member = np.zeros((len(entries), CLASSES), np.float32)
+        member[row, classes] = 1
+        slopes = (
+            seen.T @ inward,
+            inward.sum(axis=0),
+            hidden.T @ error,
+            error.sum(axis=0),
+            hidden.T @ deep,
+            member.T @ deep,
+            deeper.T @ finer,
+        )
         for part, slope, past in zip(self.parts[1:], slopes, self.past[1:]):
             past += slope**2
             part -= rate * slope / np.sqrt(past)
-        places = context.ravel()
-        np.add.at(self.past[0], places, (backward**2).mean(axis=1))
-        np.subtract.at(table, places, rate * backward / np.sqrt(self.past[0][places])[:, None])
-
-
-def contexts(buckets: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The buckets around each place."""
-    padded = np.concatenate([[EDGE, EDGE], buckets, [EDGE, EDGE]])
-    return padded[places[:, None] + 2 + np.array(AROUND)]
-
-
-def _batches(texts: Iterator[pd.Series], first: int, every: int, size: int = 512):
-    """Contexts and masked words of every n-th place of each text, in batches."""
-    around, masked, held = [], [], 0
+        around = context.ravel()
+        self.past[0] += np.bincount(around, (backward**2) @ np.full(WIDTH, 1 / WIDTH, np.float32), ENTRIES + 1).astype(np.float32)
+        backward *= (rate / np.sqrt(self.past[0])).take(around)[:, None]
+        cells = (around[:, None] * WIDTH + np.arange(WIDTH)).ravel()
+        np.subtract.at(table.reshape(-1), cells, backward.ravel())
+
+
+def _masked(entries: np.ndarray, first: int, every: int, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The entries around every n-th place of a text and those at it, at most
+    ``size`` places at a time."""
+    padded = np.concatenate([[EDGE, EDGE], entries, [EDGE, EDGE]])
+    places = np.arange(first, len(entries), every)
+    for start in range(0, len(places), size):
+        some = places[start : start + size]
+        yield padded[some[:, None] + 2 + np.array(AROUND)], entries[some]
+
+
+def _batches(vocabulary: Vocabulary, texts: Iterator[pd.Series], first: int, every: int, size: int = 1024):
+    """Every n-th place of all texts, in batches of about ``size`` places."""
+    waiting, held = [], 0
     for batch in texts:
         for text in batch:
-            buckets = word_buckets(text)
-            places = np.arange(first % every, len(buckets), every)
-            around.append(contexts(buckets, places))
-            masked.append(buckets[places])
-            held += len(places)
-            if held >= size:
-                yield np.concatenate(around), np.concatenate(masked)
-                around, masked, held = [], [], 0
+            for found in _masked(vocabulary.entries(words.word_hashes(text))[0], first, every, size):
+                waiting.append(found)
+                held += len(found[1])
+                if held >= size:
+                    yield tuple(map(np.concatenate, zip(*waiting)))
+                    waiting, held = [], 0
     if held:
-        yield np.concatenate(around), np.concatenate(masked)
-
-
-def count_words(docs: DataFrame) -> np.ndarray:
-    """How often each bucket occurs in all documents."""
+        yield tuple(map(np.concatenate, zip(*waiting)))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(BUCKETS, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                total += np.bincount(word_buckets(text), minlength=BUCKETS)
-        yield pd.DataFrame({"bucket": np.arange(BUCKETS), "n": total})
 
-    rows = docs.select("text").mapInPandas(run, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(BUCKETS, np.int64)
-    out[rows["bucket"].to_numpy(int)] = rows["n"]
-    return out
-
-
-def train_network(docs: DataFrame, classes: np.ndarray, rounds: int = 2, every: int = 8, rate: float = 0.15) -> WindowNetwork:
-    """The network after ``rounds`` of training on all documents; each masks
-    another one in ``every`` words of each text."""
-    network = WindowNetwork()
+def train_network(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 2, rate: float = 0.15) -> WindowNetwork:
+    """The network after ``rounds`` of training on all documents. Each masks
+    other words of each text; together they mask every word once."""
+    network = WindowNetwork(vocabulary)
     for turn in range(rounds):
         start = network.flat()
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            own, seen = WindowNetwork(start), 0
-            for around, masked in _batches((b["text"] for b in batches), turn * every // rounds, every):
-                own.step(around, classes[masked], rate)
+            own, seen = WindowNetwork(vocabulary, start), 0
+            for around, masked in _batches(vocabulary, (b["text"] for b in batches), turn, rounds):
+                own.step(around, masked, rate)
                 seen += len(masked)
             if seen:
                 yield pd.DataFrame({"place": np.arange(len(start)), "weight": own.flat() * np.float64(seen), "seen": seen})
@@ -152,7 +239,7 @@ def train_network(docs: DataFrame, classes: np.ndarray, rounds: int = 2, every:
             .toPandas()
         )
         if len(rows):
-            network = WindowNetwork(rows.sort_values("place")["weight"].to_numpy())
+            network = WindowNetwork(vocabulary, rows.sort_values("place")["weight"].to_numpy())
     return network
 
 
@@ -160,30 +247,50 @@ def score_documents(docs: DataFrame, rounds: int = 2) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_likelihood`` (the sum over all words) and
     ``per_word`` for every row.
 
-    A NULL text, or one without words, has sum 0 and no value per word. Needs
-    ``doc_id`` and ``text``; other columns are ignored. An empty table gives
-    no rows.
+    A NULL text, or one without words, has sum 0 and no value per word.
+    Repeated rows are all kept, with equal scores. Needs ``doc_id`` and
+    ``text``; other columns are ignored. An empty table gives no rows.
     """
-    classes, within = word_classes(count_words(docs))
-    network = train_network(docs, classes, rounds)
+    vocabulary, shares = learn_vocabulary(tables.settled(count_words(docs)))
+    network = train_network(docs, vocabulary, rounds)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The sum over each text's entries, and the words that share theirs."""
         for batch in batches:
-            counts, sums = [], []
+            sums, lengths, rare = [], [], []
             for text in batch["text"]:
-                buckets = word_buckets(text)
-                total = 0.0
-                for first in range(0, len(buckets), 4096):
-                    places = np.arange(first, min(first + 4096, len(buckets)))
-                    masked = buckets[places]
-                    total += float((network.log_chances(contexts(buckets, places), classes[masked]) + within[masked]).sum())
-                counts.append(len(buckets))
-                sums.append(total)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_words": counts, "log_likelihood": sums})
-
+                hashes = words.word_hashes(text)
+                entries, shared = vocabulary.entries(hashes)
+                sums.append(sum(float(network.log_chances(*found).sum()) for found in _masked(entries, 0, 1, 4096)))
+                lengths.append(len(hashes))
+                rare.append(np.unique(hashes[shared], return_counts=True))
+            yield pd.DataFrame(
+                {
+                    "doc_id": batch["doc_id"],
+                    "n_words": lengths,
+                    "log_likelihood": sums,
+                    "rare": [word.view(np.int64) for word, _ in rare],
+                    "times": [times for _, times in rare],
+                }
+            )
+
+    # Numbered after it is written, so the numbers stay when a task runs again.
+    scored = tables.settled(
+        docs.select("doc_id", "text").mapInPandas(
+            run, "doc_id long, n_words long, log_likelihood double, rare array<long>, times array<long>"
+        )
+    ).withColumn("row", F.monotonically_increasing_id())
+    within = (
+        scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("found"))
+        .select("row", F.col("found.rare").alias("word"), F.col("found.times").alias("times"))
+        .join(shares, "word")
+        .groupBy("row")
+        .agg(F.sum(F.col("times") * F.col("log_share")).alias("within"))
+    )
+    total = F.col("log_likelihood") + F.coalesce("within", F.lit(0.0))
     return (
-        docs.select("doc_id", "text")
-        .mapInPandas(run, "doc_id long, n_words long, log_likelihood double")
+        scored.join(within, "row", "left")
+        .select("doc_id", "n_words", total.alias("log_likelihood"))
         .withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
     )
 
