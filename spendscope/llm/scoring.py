@@ -14,7 +14,7 @@ all entries.
 The network is trained on all documents where they lie: every task starts from
 the same weights and takes steps on its own documents, and the tasks' weights
 are averaged by words seen. Each round continues from the last average with
-other positions of every text; over the rounds every word is masked once.
+other documents; over the rounds every word of every document is masked once.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ CLASSES = 64
 PLACES = ENTRIES // CLASSES
 WIDTH = 12
 HIDDEN = 24
-AROUND = (-2, -1, 1, 2)
+AROUND = np.array([-2, -1, 1, 2])
 #: An entry outside the text, before its first and after its last word.
 EDGE = ENTRIES
 #: Vectors of the words around; the hidden layer; classes; the second hidden
@@ -53,13 +53,29 @@ SHAPES = (
     (HIDDEN, PLACES),
 )
 
+#: Where each entry's vector lies in the flat table of vectors.
+CELLS = np.arange((ENTRIES + 1) * WIDTH).reshape(-1, WIDTH)
+
+
+def _groups(texts: pd.Series, size: int = 1 << 18) -> Iterator[list[str]]:
+    """The texts in groups of about ``size`` characters, or one longer text."""
+    group, held = [], 0
+    for text in texts:
+        group.append(text or "")
+        held += len(group[-1])
+        if held >= size:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
+
 
 def count_words(docs: DataFrame) -> DataFrame:
     """``word`` (its 64-bit hash) and ``n``, how often it occurs in all documents."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [words.word_hashes(text) for text in batch["text"]]
+            found = [hashes[hashes != words.MARK] for hashes in map(words.joined_hashes, _groups(batch["text"]))]
             if found:
                 word, n = np.unique(np.concatenate(found), return_counts=True)
                 yield pd.DataFrame({"word": word.view(np.int64), "n": n})
@@ -73,13 +89,15 @@ class Vocabulary:
     def __init__(self, common: np.ndarray, counts: np.ndarray):
         """``common``: hashes of the common words; ``counts``: of all entries,
         the common words' first, in the same order."""
-        order = np.argsort(common)
-        self.sorted = common[order]
+        # The mark sorts as one more word, whose entry is the edge.
+        known = np.append(common, words.MARK)
+        order = np.argsort(known)
+        self.sorted = known[order]
         # Entries are dealt to classes by frequency, so each class has common ones.
         rank = np.empty(ENTRIES, np.int64)
         rank[np.argsort(-counts, kind="stable")] = np.arange(ENTRIES)
         self.code = rank % CLASSES * PLACES + rank // CLASSES
-        self.common_code = self.code[: len(common)][order]
+        self.common_code = np.append(self.code[: len(common)], EDGE)[order]
         smooth = np.empty(ENTRIES)
         smooth[self.code] = counts + 0.01
         grid = smooth.reshape(CLASSES, PLACES)
@@ -87,13 +105,14 @@ class Vocabulary:
         self.log_place = np.log(grid / grid.sum(axis=1, keepdims=True)).astype(np.float32)
 
     def entries(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The entry of each word, and whether it shares it."""
-        shared = COMMON + (hashes >> np.uint64(64 - SHARED_BITS)).astype(np.int64)
-        if not len(self.sorted):
-            return self.code[shared], np.ones(len(hashes), bool)
-        at = np.minimum(np.searchsorted(self.sorted, hashes), len(self.sorted) - 1)
-        own = self.sorted[at] == hashes
-        return np.where(own, self.common_code[at], self.code[shared]), ~own
+        """The entry of each word, and whether it shares it. Marks are edges."""
+        at = np.searchsorted(self.sorted[1:], hashes, side="right")
+        found = self.common_code.take(at)
+        shared = np.flatnonzero(self.sorted.take(at) != hashes)
+        found[shared] = self.code.take(COMMON + (hashes[shared] >> np.uint64(64 - SHARED_BITS)).astype(np.int64))
+        is_shared = np.zeros(len(hashes), bool)
+        is_shared[shared] = True
+        return found, is_shared
 
 
 def learn_vocabulary(counted: DataFrame, common: int = COMMON) -> tuple[Vocabulary, DataFrame]:
@@ -185,54 +204,41 @@ class WindowNetwork:
             past += slope**2
             part -= rate * slope / np.sqrt(past)
         around = context.ravel()
-        self.past[0] += np.bincount(around, (backward**2) @ np.full(WIDTH, 1 / WIDTH, np.float32), ENTRIES + 1).astype(np.float32)
+        np.add.at(self.past[0], around, (backward**2) @ np.full(WIDTH, 1 / WIDTH, np.float32))
         backward *= (rate / np.sqrt(self.past[0])).take(around)[:, None]
-        cells = (around[:, None] * WIDTH + np.arange(WIDTH)).ravel()
-        np.subtract.at(table.reshape(-1), cells, backward.ravel())
-
-
-def _masked(entries: np.ndarray, first: int, every: int, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The entries around every n-th place of a text and those at it, at most
-    ``size`` places at a time."""
-    padded = np.concatenate([[EDGE, EDGE], entries, [EDGE, EDGE]])
-    places = np.arange(first, len(entries), every)
-    for start in range(0, len(places), size):
-        some = places[start : start + size]
-        yield padded[some[:, None] + 2 + np.array(AROUND)], entries[some]
-
-
-def _batches(vocabulary: Vocabulary, texts: Iterator[pd.Series], first: int, every: int, size: int = 1024):
-    """Every n-th place of all texts, in batches of about ``size`` places."""
-    waiting, held = [], 0
-    for batch in texts:
-        for text in batch:
-            for found in _masked(vocabulary.entries(words.word_hashes(text))[0], first, every, size):
-                waiting.append(found)
-                held += len(found[1])
-                if held >= size:
-                    yield tuple(map(np.concatenate, zip(*waiting)))
-                    waiting, held = [], 0
-    if held:
-        yield tuple(map(np.concatenate, zip(*waiting)))
+        np.subtract.at(table.reshape(-1), CELLS.take(around, axis=0).ravel(), backward.ravel())
+
+
+def _masked(entries: np.ndarray, size: int = 1024) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Places of words, the entries around each and those at it. Every batch has
+    at most ``size`` places, spread over all texts."""
+    places = np.flatnonzero(entries != EDGE)
+    steps = -(-len(places) // size)
+    for first in range(steps):
+        some = places[first::steps]
+        yield some, entries.take(some[:, None] + AROUND), entries.take(some)
 
 
 def train_network(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 2, rate: float = 0.15) -> WindowNetwork:
     """The network after ``rounds`` of training on all documents. Each masks
-    other words of each text; together they mask every word once."""
+    all words of other documents; together they mask every word once."""
     network = WindowNetwork(vocabulary)
     for turn in range(rounds):
         start = network.flat()
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             own, seen = WindowNetwork(vocabulary, start), 0
-            for around, masked in _batches(vocabulary, (b["text"] for b in batches), turn, rounds):
-                own.step(around, masked, rate)
-                seen += len(masked)
+            for batch in batches:
+                for group in _groups(batch["text"]):
+                    for _, around, masked in _masked(vocabulary.entries(words.joined_hashes(group))[0]):
+                        own.step(around, masked, rate)
+                        seen += len(masked)
             if seen:
                 yield pd.DataFrame({"place": np.arange(len(start)), "weight": own.flat() * np.float64(seen), "seen": seen})
 
         rows = (
             docs.select("text")
+            .filter(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn)
             .mapInPandas(run, "place int, weight double, seen long")
             .groupBy("place")
             .agg((F.sum("weight") / F.sum("seen")).alias("weight"))
@@ -255,37 +261,42 @@ def score_documents(docs: DataFrame, rounds: int = 2) -> DataFrame:
     network = train_network(docs, vocabulary, rounds)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The sum over each text's entries, and the words that share theirs."""
+        """The sum over each text's entries, and its words that share theirs."""
         for batch in batches:
             sums, lengths, rare = [], [], []
-            for text in batch["text"]:
-                hashes = words.word_hashes(text)
+            for group in _groups(batch["text"]):
+                hashes = words.joined_hashes(group)
                 entries, shared = vocabulary.entries(hashes)
-                sums.append(sum(float(network.log_chances(*found).sum()) for found in _masked(entries, 0, 1, 4096)))
-                lengths.append(len(hashes))
-                rare.append(np.unique(hashes[shared], return_counts=True))
-            yield pd.DataFrame(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_words": lengths,
-                    "log_likelihood": sums,
-                    "rare": [word.view(np.int64) for word, _ in rare],
-                    "times": [times for _, times in rare],
-                }
-            )
+                chances = np.zeros(len(hashes))
+                for places, around, masked in _masked(entries):
+                    chances[places] = network.log_chances(around, masked)
+                # Each text begins after the second of two marks.
+                starts = np.flatnonzero(entries == EDGE)[1:-1:2]
+                sums.append(np.add.reduceat(chances, starts))
+                lengths.append(np.add.reduceat((entries != EDGE).astype(np.int64), starts))
+                ends = np.cumsum(np.add.reduceat(shared.astype(np.int64), starts))
+                rare += np.split(hashes[shared].view(np.int64), ends[:-1])
+            if sums:
+                yield pd.DataFrame(
+                    {
+                        "doc_id": batch["doc_id"],
+                        "n_words": np.concatenate(lengths),
+                        "log_likelihood": np.concatenate(sums),
+                        "rare": rare,
+                    }
+                )
 
     # Numbered after it is written, so the numbers stay when a task runs again.
     scored = tables.settled(
         docs.select("doc_id", "text").mapInPandas(
-            run, "doc_id long, n_words long, log_likelihood double, rare array<long>, times array<long>"
+            run, "doc_id long, n_words long, log_likelihood double, rare array<long>"
         )
     ).withColumn("row", F.monotonically_increasing_id())
     within = (
-        scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("found"))
-        .select("row", F.col("found.rare").alias("word"), F.col("found.times").alias("times"))
+        scored.select("row", F.explode("rare").alias("word"))
         .join(shares, "word")
         .groupBy("row")
-        .agg(F.sum(F.col("times") * F.col("log_share")).alias("within"))
+        .agg(F.sum("log_share").alias("within"))
     )
     total = F.col("log_likelihood") + F.coalesce("within", F.lit(0.0))
     return (

@@ -39,7 +39,22 @@ def mixed(values: np.ndarray) -> np.ndarray:
 def word_hashes(text: str | None) -> np.ndarray:
     """One number per word of the lower-cased text, in order. Words are runs
     of letters and digits; equal words have equal numbers in every text."""
-    raw = np.frombuffer((text or "").lower().encode("utf-8"), np.uint8)
+    return _hashes((text or "").lower().encode("utf-8"))
+
+
+#: The number of the byte 255, which no text in UTF-8 contains.
+MARK = mixed(np.array([255], np.uint64))[0]
+
+
+def joined_hashes(texts: list[str]) -> np.ndarray:
+    """The words' numbers of several texts in a row, two marks before each
+    text and two after the last."""
+    marks = " \udcff \udcff "
+    return _hashes((marks + marks.join(texts) + marks).lower().encode("utf-8", "surrogateescape"))
+
+
+def _hashes(encoded: bytes) -> np.ndarray:
+    raw = np.frombuffer(encoded, np.uint8)
     if not len(raw):
         return np.zeros(0, np.uint64)
     inside = np.zeros(len(raw) + 2, np.int8)
