@@ -1,109 +1,159 @@
 """Remove lines whose template recurs across documents.
 
 Lines are sorted into a tree of fixed depth: first by their number of words,
-then by their leading words, with words that hold digits generalised. A line's
-rest is cut into segments, and each of its templates leaves one segment open,
-so lines that differ in one variable field still share a template.
-
-A template recurs if documents of several lengths have it. Copies of one
-document, edited or not, have about the same length: what only they share is
-left to the removal of duplicate documents, and their text stays whole here.
-Lengths are the same if they differ by less than about an eighth, or by 128
-characters in long documents.
+then by their leading words, with words that hold digits generalised. Fields
+without digits are found by leaving parts of a line open: any one word of a
+short line, any two of five parts of a longer one. The leading words can be
+open too, for lines that begin with a name. Lines that agree in the rest share
+a template.
+
+A template recurs if different documents have it. Copies of one document,
+edited or not, are not different: what only they share is left to the removal
+of duplicate documents, and their text stays whole here. Documents are told
+apart by a sample of their words, compared with that of one document that
+stands for the template.
 """
 
 from __future__ import annotations
 
-import math
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.llm import tables
 
-LEADING_WORDS = 2
-SEGMENTS = 4
+#: Lines under this many words have one open word, others two open parts.
+SHORT = 10
+PARTS = 5
+#: Words of a document that its sample holds.
+SAMPLE = 32
+#: Shares of each text's rows that are joined apart, for texts with many copies.
+SPREAD = 16
 
 
 def line_templates(line: Column, least_words: int) -> Column:
-    """Hashes of a line's templates: the line itself with its digits' words
-    open, and, from twice ``least_words`` words on, one for each open segment.
-    NULL for lines under ``least_words`` words."""
+    """Hashes of a line's templates: one for each open word from five words
+    on, or for each two open parts from ``SHORT`` words on; shorter lines have
+    themselves. NULL for lines under ``least_words`` words."""
     # Few lines have digits; the others skip the costly replacement.
     plain = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^\s0-9]*+[0-9]\S*+", "0")).otherwise(line)
     split = F.split(F.trim(plain), " ")
 
-    def hashed(found: Column) -> Column:
-        count = F.size(found)
-        width = F.ceil((count - LEADING_WORDS) / SEGMENTS).cast("int")
-        parts = [F.hash(F.slice(found, LEADING_WORDS + 1 + i * width, width)) for i in range(SEGMENTS)]
-        return F.when(
-            count >= least_words,
-            F.struct(count.alias("count"), F.hash(F.slice(found, 1, LEADING_WORDS)).alias("head"), F.array(*parts).alias("parts")),
+    def one_open(found: Column) -> Column:
+        place = F.sequence(F.lit(1), F.size(found))
+        return F.transform(
+            place,
+            lambda i: F.xxhash64(F.size(found), i, F.slice(found, 1, i - 1), F.slice(found, i + 1, F.size(found))),
         )
 
-    def templates(line: Column) -> Column:
-        parts = [line["parts"][i] for i in range(SEGMENTS)]
-        whole = F.xxhash64(line["count"], line["head"], *parts)
-        open_ones = [
-            F.xxhash64(line["count"], line["head"], F.lit(i), *(p for j, p in enumerate(parts) if j != i))
-            for i in range(SEGMENTS)
-        ]
-        return F.when(line["count"] >= 2 * least_words, F.array(whole, *open_ones)).when(
-            line["count"].isNotNull(), F.array(whole)
+    def two_open(found: Column) -> Column:
+        width = F.ceil(F.size(found) / PARTS).cast("int")
+        parts = F.array(F.size(found), *[F.hash(F.slice(found, 1 + i * width, width)) for i in range(PARTS)])
+        kept = list(combinations(range(1, PARTS + 1), PARTS - 2))
+        return F.transform(
+            F.array(parts), lambda p: F.array(*[F.xxhash64(p[0], F.lit(n), *(p[i] for i in some)) for n, some in enumerate(kept)])
+        )[0]
+
+    def templates(found: Column) -> Column:
+        return (
+            F.when(F.size(found) >= SHORT, two_open(found))
+            .when(F.size(found) >= 5, one_open(found))
+            .when(F.size(found) >= least_words, F.array(F.xxhash64(found)))
         )
 
-    # A lambda binds its argument once, so words and segments are worked out once.
-    return F.transform(F.transform(F.array(split), hashed), templates)[0]
+    # A lambda binds its argument once, so words are split once.
+    return F.transform(F.array(split), templates)[0]
 
 
-def length_class(text: Column) -> Column:
-    """One of 64 bits for the class of a text's length. Classes widen with the
-    length, by an eighth each, up to 1024 characters, and are 128 wide beyond."""
-    length = F.length(text)
-    narrow = F.floor(F.log(F.greatest(length, F.lit(1))) / math.log(1.125))
-    wide = F.floor(length / 128) - 8 + math.floor(math.log(1024) / math.log(1.125)) + 1
-    return F.call_function(
-        "shiftleft", F.lit(1).cast("long"), (F.when(length < 1024, narrow).otherwise(wide) % 64).cast("int")
+def word_sample(text: Column) -> Column:
+    """The ``SAMPLE`` smallest hashes of the text's words: the same words in
+    every document that has them."""
+    hashes = F.transform(F.split(F.translate(text, "\n", " "), " "), lambda word: F.hash(word))
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SAMPLE)
+
+
+def sample_likeness(left: Column, right: Column) -> Column:
+    """The share of words that two documents have in common, by their samples."""
+    return F.transform(
+        F.array(F.slice(F.sort_array(F.array_union(left, right)), 1, SAMPLE)),
+        lambda both: F.size(F.array_intersect(F.array_intersect(both, left), right)) / F.size(both),
+    )[0]
+
+
+def recurring_templates(found: DataFrame, samples: DataFrame, least_documents: int, copy: float) -> DataFrame:
+    """Each ``template`` in ``found`` (``content``, ``template``) that at least
+    ``least_documents`` documents have: the first by ``content``, and others
+    that share less than ``copy`` of its words by ``samples``."""
+    shared = (
+        found.groupBy("template")
+        .agg(F.min("content").alias("first"), F.max("content").alias("last"), F.count("*").alias("n"))
+        .filter((F.col("first") < F.col("last")) & (F.col("n") >= least_documents))
+        .select("template", "first")
+    )
+    having = tables.settled(found.join(shared, "template").filter("content <> first").distinct())
+    different = (
+        having.select("first", "content")
+        .distinct()
+        .join(samples, "content")
+        .join(samples.select(F.col("content").alias("first"), F.col("sample").alias("first_sample")), "first")
+        .filter(sample_likeness(F.col("sample"), F.col("first_sample")) < copy)
+        .select("first", "content")
+    )
+    return (
+        having.join(different, ["first", "content"], "left_semi")
+        .groupBy("template")
+        .count()
+        .filter(F.col("count") >= least_documents - 1)
+        .select("template")
     )
 
 
-def drop_recurring_lines(docs: DataFrame, least_words: int = 5, least_lengths: int = 3) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, least_words: int = 3, least_documents: int = 3, copy: float = 0.6) -> DataFrame:
     """``docs`` without the lines whose template recurs, in all documents.
 
-    A template recurs if its documents fall into ``least_lengths`` classes of
-    text length or more. The classes are marked in 64 bits, so the count needs
-    no list of documents. Lines under
-    ``least_words`` words stay. A NULL text stays NULL; a text may become
-    empty. Rows and all other columns are kept; texts that share a document id
-    are told apart by their content. Needs ``doc_id`` and ``text``.
+    A template recurs if at least ``least_documents`` documents have it that
+    are no copies of each other; documents that share ``copy`` of their words
+    or more count as copies. Lines under ``least_words`` words stay. A NULL
+    text stays NULL; a text may become empty. Rows and all other columns are
+    kept, and equal texts are treated alike whatever their ids. Needs
+    ``doc_id`` and ``text``.
     """
     content = F.xxhash64("text")
-    lines = tables.settled(
-        docs.select(
-            "doc_id",
+    texts = tables.settled(
+        docs.filter("text IS NOT NULL")
+        .select(
             content.alias("content"),
-            length_class(F.col("text")).alias("length_class"),
-            F.posexplode(F.split("text", "\n")).alias("place", "line"),
-        ).select("doc_id", "content", "length_class", "place", line_templates(F.col("line"), least_words).alias("templates"))
-    ).select("doc_id", "content", "length_class", "place", F.explode("templates").alias("template"))
-    recurring = (
-        lines.groupBy("template")
-        .agg(F.bit_or("length_class").alias("classes"))
-        .filter(F.bit_count("classes") >= least_lengths)
-        .select("template")
+            word_sample(F.col("text")).alias("sample"),
+            F.transform(F.split("text", "\n"), lambda line: line_templates(line, least_words)).alias("lines"),
+        )
+        .dropDuplicates(["content"])
+    )
+    found = texts.select("content", F.posexplode("lines").alias("place", "templates")).select(
+        "content", "place", F.explode("templates").alias("template")
+    )
+    recurring = recurring_templates(
+        found.select("content", "template"), texts.select("content", "sample"), least_documents, copy
     )
     dropped = (
-        lines.join(recurring, "template", "left_semi")
-        .groupBy("doc_id", "content")
+        found.join(recurring, "template", "left_semi")
+        .groupBy("content")
         .agg(F.collect_set("place").alias("places"))
-        .select(F.col("doc_id").alias("from_doc"), "content", "places")
-    )
-    kept = F.array_join(
-        F.filter(F.split(docs["text"], "\n"), lambda line, place: ~F.array_contains(dropped["places"], place)), "\n"
+        .select("content", "places", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("share"))
     )
+    kept = F.transform(
+        F.array(F.split(docs["text"], "\n")),
+        lambda lines: F.array_join(
+            F.transform(
+                F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped["places"]), lambda place: lines[place]
+            ),
+            "\n",
+        ),
+    )[0]
     text = F.when(dropped["places"].isNull(), docs["text"]).otherwise(kept).alias("text")
-    same = (docs["doc_id"] == dropped["from_doc"]) & (F.xxhash64(docs["text"]) == dropped["content"])
+    same = (F.xxhash64(docs["text"]) == dropped["content"]) & (
+        F.pmod(F.hash(docs["doc_id"]), F.lit(SPREAD)) == dropped["share"]
+    )
     return docs.join(dropped, same, "left").select(
         *[text if name == "text" else docs[name] for name in docs.columns]
     )

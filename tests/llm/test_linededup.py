@@ -56,6 +56,57 @@ def test_texts_under_one_id_are_told_apart(spark):
     assert sum(own in text for text in found) == 1 and not any(shared in text for text in found)
 
 
+def test_fields_without_digits(spark):
+    draw = random.Random(21)
+    own = [sentence(draw, 30) for _ in range(40)]
+    texts = []
+    for text in own:
+        name, place, title = (sentence(draw, 1) for _ in range(3))
+        posted = f"Posted by {name} in Sports today"
+        greeting = f"{name} is a member of this site"
+        card = f"written by {name} for the made up paper of {place} and its many readers"
+        texts.append("\n".join([posted, greeting, text, card, "All rights reserved"]))
+    rows = linededup.drop_recurring_lines(documents(spark, texts)).collect()
+    assert {r.doc_id: r.text for r in rows} == dict(enumerate(own))
+
+
+def test_documents_of_equal_length_share_a_line(spark):
+    draw = random.Random(22)
+    own = ["".join(draw.choices("abcdefgh   ", k=400)).strip().ljust(400, "x") for _ in range(5)]
+    line = "a line that five documents of one length have"
+    rows = linededup.drop_recurring_lines(documents(spark, [f"{line}\n{text}" for text in own])).collect()
+    assert {r.doc_id: r.text for r in rows} == dict(enumerate(own))
+
+
+def test_equals_a_plain_search(spark):
+    """Against all documents compared with each other, whole texts at a time."""
+    draw = random.Random(23)
+    pool = [sentence(draw, draw.choice([3, 4, 6, 12, 30])) for _ in range(25)]
+    texts = []
+    for _ in range(60):
+        lines = [sentence(draw, 40), *draw.sample(pool, draw.randint(0, 2)), sentence(draw, 40)]
+        texts += ["\n".join(lines)] * draw.choice([1, 1, 1, 4])
+    different = {text: set(text.split("\n")) for text in texts}
+    wanted = [
+        "\n".join(line for line in text.split("\n") if sum(line in lines for lines in different.values()) < 3)
+        for text in texts
+    ]
+    assert wanted != texts
+    rows = linededup.drop_recurring_lines(documents(spark, texts)).collect()
+    assert {r.doc_id: r.text for r in rows} == dict(enumerate(wanted))
+
+
+def test_long_texts(spark):
+    draw = random.Random(24)
+    footer = "this footer stands below every page here"
+    own = [f"{sentence(draw, 500)} " * 1000 + "x" * 1_000_000 for _ in range(3)]
+    texts = [f"{text}\n{footer}" for text in own]
+    texts.append("\n".join(f"{footer}\nown{i} x" for i in range(50_000)))
+    rows = {r.doc_id: r.text for r in linededup.drop_recurring_lines(documents(spark, texts)).collect()}
+    assert [rows[i] for i in range(3)] == own
+    assert rows[3] == "\n".join(f"own{i} x" for i in range(50_000))
+
+
 def test_plan_has_no_python(spark):
     plan = linededup.drop_recurring_lines(documents(spark, ["a b c d e f"]))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Pandas" not in plan
