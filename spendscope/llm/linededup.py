@@ -109,7 +109,7 @@ def recurring_templates(found: DataFrame, samples: DataFrame, least_documents: i
     )
 
 
-def drop_recurring_lines(docs: DataFrame, least_words: int = 3, least_documents: int = 3, copy: float = 0.6) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, least_words: int = 3, least_documents: int = 3, copy: float = 0.5) -> DataFrame:
     """``docs`` without the lines whose template recurs, in all documents.
 
     A template recurs if at least ``least_documents`` documents have it that
