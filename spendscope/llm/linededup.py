@@ -3,7 +3,7 @@
 Lines are sorted into a tree of fixed depth: first by their number of words,
 then by their leading words, with words that hold digits generalised. Fields
 without digits are found by leaving parts of a line open: any one word of a
-short line, any two of five parts of a longer one. The leading words can be
+short line, any two quarters of a longer one. The leading words can be
 open too, for lines that begin with a name. Lines that agree in the rest share
 a template.
 
@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 
 from spendscope.llm import tables
 
-#: Lines under this many words have one open word, others two open parts.
-SHORT = 10
-PARTS = 5
+#: Lines under this many words have one open word, others two open quarters.
+SHORT = 12
 #: Words of a document that its sample holds.
 SAMPLE = 32
 #: Shares of each text's rows that are joined apart, for texts with many copies.
@@ -34,7 +33,7 @@ SPREAD = 16
 
 def line_templates(line: Column, least_words: int) -> Column:
     """Hashes of a line's templates: one for each open word from five words
-    on, or for each two open parts from ``SHORT`` words on; shorter lines have
+    on, or for each two open quarters from ``SHORT`` words on; shorter lines have
     themselves. NULL for lines under ``least_words`` words."""
     # Few lines have digits; the others skip the costly replacement.
     plain = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^\s0-9]*+[0-9]\S*+", "0")).otherwise(line)
@@ -48,11 +47,12 @@ def line_templates(line: Column, least_words: int) -> Column:
         )
 
     def two_open(found: Column) -> Column:
-        width = F.ceil(F.size(found) / PARTS).cast("int")
-        parts = F.array(F.size(found), *[F.hash(F.slice(found, 1 + i * width, width)) for i in range(PARTS)])
-        kept = list(combinations(range(1, PARTS + 1), PARTS - 2))
+        size = F.size(found)
+        edges = [F.floor(size * i / 4).cast("int") for i in range(5)]
+        quarters = F.array(size, *[F.hash(F.slice(found, a + 1, b - a)) for a, b in zip(edges, edges[1:])])
         return F.transform(
-            F.array(parts), lambda p: F.array(*[F.xxhash64(p[0], F.lit(n), *(p[i] for i in some)) for n, some in enumerate(kept)])
+            F.array(quarters),
+            lambda q: F.array(*[F.xxhash64(q[0], F.lit(a), q[a], F.lit(b), q[b]) for a, b in combinations(range(1, 5), 2)]),
         )[0]
 
     def templates(found: Column) -> Column:
@@ -81,19 +81,14 @@ def sample_likeness(left: Column, right: Column) -> Column:
     )[0]
 
 
-def recurring_templates(found: DataFrame, samples: DataFrame, least_documents: int, copy: float) -> DataFrame:
-    """Each ``template`` in ``found`` (``content``, ``template``) that at least
+def recurring_templates(having: DataFrame, samples: DataFrame, least_documents: int, copy: float) -> DataFrame:
+    """Each ``template`` in ``having`` (``content``, ``template``) that at least
     ``least_documents`` documents have: the first by ``content``, and others
     that share less than ``copy`` of its words by ``samples``."""
-    shared = (
-        found.groupBy("template")
-        .agg(F.min("content").alias("first"), F.max("content").alias("last"), F.count("*").alias("n"))
-        .filter((F.col("first") < F.col("last")) & (F.col("n") >= least_documents))
-        .select("template", "first")
-    )
-    having = tables.settled(found.join(shared, "template").filter("content <> first").distinct())
+    firsts = having.groupBy("template").agg(F.min("content").alias("first"))
+    others = having.join(firsts, "template").filter("content <> first").distinct()
     different = (
-        having.select("first", "content")
+        others.select("first", "content")
         .distinct()
         .join(samples, "content")
         .join(samples.select(F.col("content").alias("first"), F.col("sample").alias("first_sample")), "first")
@@ -101,7 +96,7 @@ def recurring_templates(found: DataFrame, samples: DataFrame, least_documents: i
         .select("first", "content")
     )
     return (
-        having.join(different, ["first", "content"], "left_semi")
+        others.join(different, ["first", "content"], "left_semi")
         .groupBy("template")
         .count()
         .filter(F.col("count") >= least_documents - 1)
@@ -119,24 +114,29 @@ def drop_recurring_lines(docs: DataFrame, least_words: int = 3, least_documents:
     kept, and equal texts are treated alike whatever their ids. Needs
     ``doc_id`` and ``text``.
     """
-    content = F.xxhash64("text")
     texts = tables.settled(
-        docs.filter("text IS NOT NULL")
-        .select(
-            content.alias("content"),
+        docs.filter("text IS NOT NULL").select(
+            F.xxhash64("text").alias("content"),
             word_sample(F.col("text")).alias("sample"),
             F.transform(F.split("text", "\n"), lambda line: line_templates(line, least_words)).alias("lines"),
         )
-        .dropDuplicates(["content"])
-    )
-    found = texts.select("content", F.posexplode("lines").alias("place", "templates")).select(
-        "content", "place", F.explode("templates").alias("template")
+    ).withColumn("row", F.monotonically_increasing_id())
+    # Row numbers take less room in a shuffle than hashes do. Most templates
+    # end here, so only few rows are looked at further.
+    found = texts.select("row", F.posexplode("lines").alias("place", "templates")).select(
+        "row", "place", F.explode("templates").alias("template")
     )
-    recurring = recurring_templates(
-        found.select("content", "template"), texts.select("content", "sample"), least_documents, copy
+    frequent = found.groupBy("template").count().filter(F.col("count") >= least_documents).select("template")
+    having = tables.settled(
+        found.join(frequent, "template", "left_semi")
+        .join(texts.select("row", "content"), "row")
+        .select("content", "place", "template")
+        .distinct()
     )
+    samples = texts.select("content", "sample").dropDuplicates(["content"])
+    recurring = recurring_templates(having.select("content", "template"), samples, least_documents, copy)
     dropped = (
-        found.join(recurring, "template", "left_semi")
+        having.join(recurring, "template", "left_semi")
         .groupBy("content")
         .agg(F.collect_set("place").alias("places"))
         .select("content", "places", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("share"))
