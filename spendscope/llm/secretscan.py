@@ -230,14 +230,16 @@ def scan_secrets(docs: DataFrame, sample: int = 3000, sample_chars: int = 20_000
 
     A finding is ``kind:start:end`` in characters, end exclusive. The field is
     fitted to at most ``sample`` texts of up to ``sample_chars`` characters,
-    those with the smallest hashes of their ids, and to generated lines; every
-    text is then scanned whole. A NULL or empty text has no findings. Needs
+    those with the smallest hashes of their ids (one text per id), and to
+    generated lines; every text is then scanned whole. A NULL or empty text has no findings. Needs
     ``doc_id`` and ``text``; other columns are ignored.
     """
     short = docs.filter(F.length("text") <= sample_chars).select("text", F.xxhash64("doc_id").alias("place"))
     # The ids' hashes are ranked first: no task sends texts that are not used.
     last = short.select("place").orderBy("place").limit(sample).agg(F.max("place")).first()[0]
-    field = learn_field([r["text"] for r in short.filter(F.col("place") <= last).select("text").collect()])
+    # One text per id, so a repeated id adds no more than a single one.
+    sampled = short.filter(F.col("place") <= last).groupBy("place").agg(F.min("text").alias("text")).orderBy("place")
+    field = learn_field([r["text"] for r in sampled.collect()])
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
