@@ -33,7 +33,8 @@ def trigram_counts(text: str) -> np.ndarray:
 
 
 def has_letter(text: str) -> bool:
-    return text.lower() != text.upper() or any(map(str.isalpha, text))
+    """Whether any character is a letter; numerals and signs with a case, such as Ⅷ, are none."""
+    return any(map(str.isalpha, text))
 
 
 def learn_languages(labelled: DataFrame) -> tuple[list[str], np.ndarray]:

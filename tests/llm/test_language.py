@@ -38,3 +38,8 @@ def test_stage_keeps_documents_with_a_language(spark):
     docs = documents(spark, ["words in a text", "words again in texts", None, "12 34"])
     kept = language.keep_identified(spark, docs, "")
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1]
+
+
+def test_letters():
+    assert all(map(language.has_letter, ["a", "1 é", "你好", "ª"]))
+    assert not any(map(language.has_letter, ["", " 12,5 %", "Ⅷ ⓐ", "\U0001f600"]))
