@@ -1,8 +1,8 @@
 """Per-row cost, utilisation and waste signals over trailing row windows.
 
-All windows share one partitioning by resource and block, so the feature stage
-shuffles the clean rows once; the monthly total uses a finer partition key and
-re-sorts within the same partitions.
+All windows share one partitioning by resource and block and one sort order,
+so the feature stage shuffles and sorts the clean rows once. Trailing sums are
+differences of running sums, so a line costs the same whatever a window's length.
 
 A resource may have any number of lines, so its lines are cut into blocks at
 day boundaries. Where the blocks begin follows from the number of lines per
@@ -19,8 +19,9 @@ from spendscope import schemas
 from spendscope.functions import clip, exact_mean, exact_sum, flag, half_even, scaled
 from spendscope.sources import store
 
-# Rows are ordered by day, then feed line id, within each resource.
-_ORDER = ["date", "line_id"]
+# Rows are ordered by day, then feed line id, within each resource. The month
+# comes first so that the monthly total finds its rows sorted.
+_ORDER = ["year", "month", "date", "line_id"]
 
 # Lines of a resource after which a new block begins on the next day.
 BLOCK_ROWS = 100_000
@@ -47,29 +48,27 @@ def build_features(clean: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     rows = clean.where(F.col("resource_id").isNotNull())
     placed = _in_blocks(rows, block_rows)
 
-    def trailing(lines: int):
-        """The current row and up to ``lines - 1`` preceding rows of a resource."""
-        return Window.partitionBy("resource_id", "_block").orderBy(*_ORDER).rowsBetween(-(lines - 1), 0)
-
     month = Window.partitionBy("resource_id", "_block", "year", "month")
     monthly = exact_sum(F.coalesce("_month_cost", F.sum(_cost_s()).over(month)), 4)
-    return _finish(_window_signals(placed, trailing(7), trailing(LONGEST_WINDOW), monthly).where(~F.col("_before")))
+    return _finish(_window_signals(placed, monthly).where(~F.col("_before")))
 
 
 def _in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
     """``rows`` with their ``_block``, ``_month_cost`` and, where a row only
     comes before a block, ``_before``.
 
-    The table of blocks is worked out first. Mostly no resource has more than
-    one, and the lines go to their windows without a join.
+    Resources of more than one block are looked for first. Mostly there are
+    none, and the lines go to their windows without a join.
     """
     store.ensure_checkpoint_dir(rows.sparkSession)
-    days = block_days(rows, block_rows).checkpoint(eager=True)
-    count = days.count()
-    if not count:
+    lines = rows.groupBy("resource_id").agg(F.count(F.lit(1)).alias("n"))
+    large = lines.where(F.col("n") > block_rows).select("resource_id").checkpoint(eager=True)
+    if large.isEmpty():
         return rows.withColumns(
             {"_block": F.lit(0).cast("long"), "_before": F.lit(False), "_month_cost": F.lit(None).cast("long")}
         )
+    days = block_days(rows.join(large, "resource_id", "left_semi"), block_rows).checkpoint(eager=True)
+    count = days.count()
     # A resource that fits one block has no row in ``days``.
     first = F.array(F.struct(F.lit(0).cast("long").alias("block"), F.lit(False).alias("before")))
     return (
@@ -113,17 +112,33 @@ def _cost_s() -> Column:
     return scaled(F.col("cost_usd"), 4)
 
 
-def _window_signals(df: DataFrame, w7, w30, monthly: Column) -> DataFrame:
-    """The window columns over the given trailing windows."""
+def _window_signals(df: DataFrame, monthly: Column) -> DataFrame:
+    """The window columns over the trailing 7 and 30 lines of a resource."""
     cost, cpu, mem = F.col("cost_usd"), F.col("cpu_utilisation"), F.col("memory_utilisation")
-    cost_s, cpu_s, mem_s = _cost_s(), scaled(cpu, 2), scaled(mem, 2)
-    return df.select(
+    measured = {"cost": (cost, _cost_s()), "cpu": (cpu, scaled(cpu, 2)), "mem": (mem, scaled(mem, 2))}
+    by_line = Window.partitionBy("resource_id", "_block").orderBy(*_ORDER)
+    so_far = by_line.rowsBetween(Window.unboundedPreceding, 0)
+    running = {"_zero": F.sum(flag(F.col("get_requests") == F.lit(0))).over(so_far)}
+    for name, (value, units) in measured.items():
+        running[f"_{name}"] = F.sum(F.coalesce(units, F.lit(0))).over(so_far)
+        running[f"_{name}_n"] = F.count(value).over(so_far)
+
+    def trailing(name: str, lines: int) -> Column:
+        """The sum over the current row and up to ``lines - 1`` rows before it."""
+        return F.col(name) - F.lag(name, lines, 0).over(by_line)
+
+    def mean(name: str, lines: int, places: int) -> Column:
+        return exact_mean(F.col(f"_{name}_{lines}"), F.col(f"_{name}_n_{lines}"), places, places)
+
+    wanted = [(name, 7) for name in running] + [("_cost", LONGEST_WINDOW), ("_cost_n", LONGEST_WINDOW)]
+    sums = df.withColumns(running).withColumns({f"{name}_{lines}": trailing(name, lines) for name, lines in wanted})
+    return sums.select(
         "*",
-        exact_mean(F.sum(cost_s).over(w7), F.count(cost).over(w7), 4, 4).alias("rolling_7d_cost"),
-        exact_mean(F.sum(cost_s).over(w30), F.count(cost).over(w30), 4, 4).alias("rolling_30d_cost"),
-        exact_mean(F.sum(cpu_s).over(w7), F.count(cpu).over(w7), 2, 2).alias("cpu_7d_avg"),
-        exact_mean(F.sum(mem_s).over(w7), F.count(mem).over(w7), 2, 2).alias("mem_7d_avg"),
-        F.sum(flag(F.col("get_requests") == F.lit(0))).over(w7).cast("int").alias("zero_req_7d_sum"),
+        mean("cost", 7, 4).alias("rolling_7d_cost"),
+        mean("cost", LONGEST_WINDOW, 4).alias("rolling_30d_cost"),
+        mean("cpu", 7, 2).alias("cpu_7d_avg"),
+        mean("mem", 7, 2).alias("mem_7d_avg"),
+        F.col("_zero_7").cast("int").alias("zero_req_7d_sum"),
         F.coalesce(monthly, F.lit(0.0)).alias("monthly_cost"),
     )
 
