@@ -128,10 +128,9 @@ def stream_monthly_summary(
 
     The exact distinct resource count needs each month's set of resources,
     which streaming aggregation cannot keep. Each micro-batch therefore
-    appends its partial sums per month and its distinct (month, resource)
-    pairs, both tagged with the batch id; the summary is the merge of all
-    partials, so a replayed batch changes nothing. Each batch also emits
-    the refreshed rows of the months it touched.
+    appends its partial sums per month and resource, tagged with the batch
+    id; the summary is the merge of all partials, so a replayed batch changes
+    nothing. Each batch also emits the refreshed rows of the groups it touched.
     """
     clean = cleanse.clean_billing(billing_stream(spark, landing, max_files_per_trigger))
     keyed = clean.where(
@@ -140,7 +139,7 @@ def stream_monthly_summary(
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         cpu, mem = F.col("cpu_utilisation"), F.col("memory_utilisation")
-        partial = batch.groupBy(*reports.MONTHLY_KEYS).agg(
+        partial = batch.groupBy(*reports.MONTHLY_KEYS, "resource_id").agg(
             F.sum(scaled(F.col("cost_usd"), 4)).alias("_cost"),
             F.sum(F.when(reports.is_waste(), scaled(F.col("cost_usd"), 4))).alias("_waste"),
             F.sum(scaled(cpu, 2)).alias("_cpu"),
@@ -152,12 +151,14 @@ def stream_monthly_summary(
         partial.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("year", "month").parquet(
             f"{out}/monthly_partials"
         )
-        pairs = batch.where(F.col("resource_id").isNotNull()).select(*reports.MONTHLY_KEYS, "resource_id").distinct()
-        pairs.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("year", "month").parquet(
-            f"{out}/monthly_resources"
-        )
-        touched = partial.select(*reports.MONTHLY_KEYS)
-        fresh = read_monthly_summary(spark, out).join(touched, reports.MONTHLY_KEYS, "left_semi")
+        written = spark.read.parquet(f"{out}/monthly_partials").where(F.col("batch_id") == batch_id)
+        touched = written.select(*reports.MONTHLY_KEYS).distinct()
+        at = F.col("year") * 12 + F.col("month")
+        months = [r[0] for r in touched.select(at).distinct().collect()]
+        if not months:
+            return
+        fresh = _merged(_partials(spark, out).where(at.isin(months)))
+        fresh = fresh.join(touched, reports.MONTHLY_KEYS, "left_semi")
         fresh.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{out}/monthly_updates")
 
     writer = keyed.writeStream.option("checkpointLocation", f"{out}/_checkpoints/monthly_summary").foreachBatch(emit)
@@ -166,19 +167,23 @@ def stream_monthly_summary(
 
 def read_monthly_summary(spark: SparkSession, out: str) -> DataFrame:
     """The monthly summary merged from all committed partials."""
-    partials = spark.read.parquet(f"{out}/monthly_partials").dropDuplicates(reports.MONTHLY_KEYS + ["batch_id"])
-    sums = partials.groupBy(*reports.MONTHLY_KEYS).agg(
+    return _merged(_partials(spark, out))
+
+
+def _partials(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(f"{out}/monthly_partials")
+
+
+def _merged(partials: DataFrame) -> DataFrame:
+    """Summary rows of partial sums, each batch's counted once."""
+    once = partials.dropDuplicates([*reports.MONTHLY_KEYS, "resource_id", "batch_id"])
+    sums = once.groupBy(*reports.MONTHLY_KEYS).agg(
         F.coalesce(F.sum("_cost"), F.lit(0)).alias("_cost"),
         F.coalesce(F.sum("_waste"), F.lit(0)).alias("_waste"),
         F.sum("_cpu").alias("_cpu"),
         F.sum("_ncpu").alias("_ncpu"),
         F.sum("_mem").alias("_mem"),
         F.sum("_nmem").alias("_nmem"),
+        F.count_distinct("resource_id").alias("active_resources"),
     )
-    resources = (
-        spark.read.parquet(f"{out}/monthly_resources")
-        .groupBy(*reports.MONTHLY_KEYS)
-        .agg(F.count_distinct("resource_id").alias("active_resources"))
-    )
-    merged = sums.join(resources, reports.MONTHLY_KEYS, "left").fillna(0, ["active_resources"])
-    return reports.monthly_finish(merged)
+    return reports.monthly_finish(sums)

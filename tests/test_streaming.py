@@ -82,3 +82,10 @@ def test_stream_monthly_summary_restarts(spark, raw):
     out = _run_twice(spark, raw, billing.stream_monthly_summary, "monthly_summary")
     got = billing.read_monthly_summary(spark, out)
     assert rows_of_spark(got) == rows_of_spark(reports.monthly_summary(cleanse.clean_billing(raw)))
+
+
+def test_stream_monthly_summary_reads_each_line_once(spark, raw, tmp_path):
+    _land(raw, str(tmp_path / "landing"), 0, 2, chunks=2)
+    query = billing.stream_monthly_summary(spark, str(tmp_path / "landing/*"), str(tmp_path / "out"))
+    query.awaitTermination()
+    assert sum(p["numInputRows"] for p in query.recentProgress) == raw.count()
