@@ -9,10 +9,11 @@ other stored row as it is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.operators import features, reports
+from spendscope.sources import store
 
 
 def current_rows(rows: DataFrame) -> DataFrame:
@@ -52,14 +53,35 @@ def refresh_monthly_summary(stored: DataFrame, history: DataFrame, new: DataFram
     return kept.unionByName(recomputed)
 
 
-def refresh_features(stored: DataFrame, history: DataFrame, new: DataFrame) -> DataFrame:
-    """Update stored feature rows for ``new`` clean lines.
+def refresh_features(
+    stored: DataFrame, history: DataFrame, new: DataFrame, since: tuple[int, int] = (0, 1)
+) -> DataFrame:
+    """The feature rows from month ``since`` on, updated for ``new`` clean lines,
+    none of which is older; ``stored`` holds the present ones.
 
     A late line shifts the trailing windows and monthly totals of the later
     rows of its resource, so every resource with a new line is recomputed
-    from its whole history; rows of other resources are kept unchanged.
+    from that month on; rows of other resources are kept unchanged.
     """
+    store.ensure_checkpoint_dir(history.sparkSession)
+    first, at = since[0] * 12 + since[1], F.col("year") * 12 + F.col("month")
     touched = new.where(F.col("resource_id").isNotNull()).select("resource_id").distinct()
-    recomputed = features.build_features(history.join(touched, "resource_id", "left_semi").select(*history.columns))
-    kept = stored.join(touched, "resource_id", "left_anti").select(*stored.columns)
+    begins = touched.join(_window_begins(history, first), "resource_id", "left").select(
+        "resource_id", F.coalesce("_begin", F.lit(first)).alias("_begin")
+    ).checkpoint(eager=True)
+    # As a literal, the earliest month keeps older partitions from being read.
+    earliest = begins.agg(F.min("_begin")).first()[0]
+    lines = history.where(at >= F.lit(earliest if earliest is not None else first)).join(begins, "resource_id")
+    recomputed = features.build_features(lines.where(at >= F.col("_begin")).select(*history.columns)).where(at >= first)
+    kept = stored.join(begins, "resource_id", "left_anti").select(*stored.columns)
     return kept.unionByName(recomputed)
+
+
+def _window_begins(history: DataFrame, first: int) -> DataFrame:
+    """Per resource with lines before month ``first`` (year * 12 + month), the
+    month ``_begin`` from which on its lines fill every trailing window of ``first``."""
+    at = F.col("year") * 12 + F.col("month")
+    back = Window.partitionBy("resource_id").orderBy(F.desc("_begin")).rowsBetween(Window.unboundedPreceding, 0)
+    months = history.where(at < first).groupBy("resource_id", at.alias("_begin")).agg(F.count(F.lit(1)).alias("n"))
+    after = months.withColumn("after", F.sum("n").over(back) - F.col("n"))
+    return after.where(F.col("after") < features.LONGEST_WINDOW - 1).groupBy("resource_id").agg(F.min("_begin").alias("_begin"))

@@ -59,11 +59,22 @@ def update_features(root: str, history: DataFrame, new: DataFrame) -> DataFrame:
     if not months:
         return stored
     later = _from_month(months[0])
-    rows = incremental.refresh_features(stored.where(later), history, new).where(later)
+    rows = incremental.refresh_features(stored.where(later), history, new, months[0])
     replaced = [m for m in set(months_of(stored) + months) if m >= months[0]]
     return store.replace_partitions(rows, root, "billing_features", CLEAN_PARTITIONS, replaced)
 
 
+def merge_billing_days(root: str, batch: DataFrame) -> DataFrame:
+    """Merge a batch of clean lines into the stored ``current_billing_days``,
+    one current row per resource and day; returns the updated table."""
+    stored = store.read_published(batch.sparkSession, root, "current_billing_days").select(*batch.columns)
+    months = months_of(batch.where(F.col("resource_id").isNotNull()))
+    if not months:
+        return stored
+    rows = incremental.merge_current_rows(stored.where(_within(months)), batch)
+    return store.replace_partitions(rows, root, "current_billing_days", CLEAN_PARTITIONS, months, balance=False)
+
+
 def reissue_month(root: str, month: tuple[int, int], lines: DataFrame) -> DataFrame:
     """Replace one month of the stored ``billing_clean`` by the clean ``lines``
     of the file reissued for it, and correct ``billing_features`` and
@@ -77,8 +88,8 @@ def reissue_month(root: str, month: tuple[int, int], lines: DataFrame) -> DataFr
     summary = reports.monthly_summary(clean.where(_within([month])))
     store.replace_partitions(summary, root, "monthly_summary", CLEAN_PARTITIONS, [month])
     features = store.read_published(spark, root, "billing_features").select(*FEATURES)
-    touched = features.where(_within([month])).select("resource_id").union(lines.select("resource_id"))
+    touched = features.where(_within([month])).select("resource_id").union(clean.where(_within([month])).select("resource_id"))
     later = _from_month(month)
-    rows = incremental.refresh_features(features.where(later), clean, touched).where(later)
+    rows = incremental.refresh_features(features.where(later), clean, touched, month)
     replaced = [m for m in set([*months_of(features), month]) if m >= month]
     return store.replace_partitions(rows, root, "billing_features", CLEAN_PARTITIONS, replaced)

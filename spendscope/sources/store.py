@@ -93,7 +93,7 @@ def publish(
 
 
 def replace_partitions(
-    df: DataFrame, root: str, name: str, partition_by: list[str], replaced: list[tuple]
+    df: DataFrame, root: str, name: str, partition_by: list[str], replaced: list[tuple], balance: bool = True
 ) -> DataFrame:
     """Publish a version of table ``name`` whose partitions ``replaced`` (one
     tuple of the whole-number values of ``partition_by`` each) hold the rows of
@@ -101,6 +101,8 @@ def replace_partitions(
 
     ``df`` has no rows of other partitions, and may have none of a replaced
     one. It may be computed from the current version, which stays as it is.
+    Rows that tasks already share evenly need no ``balance``: that saves their
+    shuffle and gives each partition a file per task.
     """
     spark = df.sparkSession
     gone = {"/".join(f"{c}={v}" for c, v in zip(partition_by, values)) for values in replaced}
@@ -108,7 +110,7 @@ def replace_partitions(
     version = new_version()
     path = version_path(root, name, version)
     # Few files for each partition, and no task that holds a large one whole.
-    balanced = df.hint("rebalance", *partition_by)
+    balanced = df.hint("rebalance", *partition_by) if balance else df
     balanced.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     folders = kept + _folders(spark.read.schema(df.schema).parquet(path))
     if not folders:

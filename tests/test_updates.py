@@ -76,3 +76,23 @@ def test_a_replaced_partition_may_become_empty(spark, tmp_path):
     assert [tuple(r) for r in store.replace_partitions(none, root, "t", ["year", "month"], [(2024, 2)]).collect()] == [(1, 2024, 1)]
     assert store.replace_partitions(none, root, "t", ["year", "month"], [(2024, 1)]).count() == 0
     assert store.read_published(spark, root, "t").columns == ["v", "year", "month"]
+
+
+def test_merged_days_equal_current_rows_and_keep_other_months(spark, clean, tmp_path):
+    root = str(tmp_path)
+    recent = (F.col("ingested_at") >= F.lit(CUT)) & (F.col("year") == 2025)
+    first = incremental.current_rows(clean.where(~recent))
+    store.publish(first, root, "current_billing_days", partition_by=cleaning.CLEAN_PARTITIONS)
+    before = _files(spark, root, "current_billing_days")
+    for _ in range(2):
+        rows = updates.merge_billing_days(root, clean.where(recent))
+        assert rows_of_spark(rows) == rows_of_spark(incremental.current_rows(clean))
+        assert _files(spark, root, "current_billing_days") == before
+
+
+def test_recomputed_features_reach_back_no_further_than_their_windows(spark):
+    # "daily" has a line a day, "rare" one in January and one in April.
+    days = [("daily", 2025, m) for m in range(1, 7) for _ in range(30)] + [("rare", 2025, 1), ("rare", 2025, 4)]
+    history = spark.createDataFrame(days, "resource_id string, year int, month int")
+    begins = dict(incremental._window_begins(history, 2025 * 12 + 6).select("resource_id", "_begin").collect())
+    assert begins == {"daily": 2025 * 12 + 5, "rare": 2025 * 12 + 1}
