@@ -19,6 +19,9 @@ STORAGE_SERVICES = ["S3", "BlobStorage", "EBS", "ManagedDisks"]
 # Descriptive text columns that are trimmed and lower-cased.
 TEXT_COLUMNS = ["company", "cloud_provider", "service", "region", "environment", "team", "waste_label"]
 
+# Copies of one feed line from which on they are combined before a shuffle.
+MANY_COPIES = 10_000
+
 MEASURE_COLUMNS = ["storage_gb", "usage_hours", "cpu_utilisation", "memory_utilisation", "cost_usd", "waste_score"]
 
 
@@ -120,15 +123,18 @@ def quarantine_bad_rows(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def dedupe_billing_feed(raw: DataFrame) -> DataFrame:
+def dedupe_billing_feed(raw: DataFrame, many_copies: int = MANY_COPIES) -> DataFrame:
     """One row per feed line: drops exact re-deliveries, keeps restatements.
 
     Re-delivered copies of a line are identical, so keeping any copy is
-    deterministic. The aggregation combines copies before the shuffle, so a
-    line delivered many times costs no more than one row of shuffle per task.
+    deterministic. Mostly lines have few copies, and rows are sorted only once,
+    after their shuffle. If a line has very many, copies are combined before
+    the shuffle too, so it costs no more than one row of shuffle per task.
     """
     raw = schemas.require_columns(raw, schemas.RAW_BILLING, "billing_raw")
-    return raw.dropDuplicates(["line_id"])
+    copies = raw.groupBy("line_id").agg(F.count(F.lit(1)).alias("n"))
+    rows = raw if copies.agg(F.max("n") > many_copies).first()[0] else raw.repartition("line_id")
+    return rows.dropDuplicates(["line_id"])
 
 
 def duplicate_resource_days(clean: DataFrame) -> DataFrame:

@@ -162,3 +162,22 @@ def test_positions_follow_the_order_across_tasks(spark):
     assert len(by_group["a"]) == 3000 and len(by_group[None]) == 2
     flat = positions.with_positions(df, ["g", "v"]).select("_gpos").collect()
     assert sorted(r[0] for r in flat) == list(range(len(rows)))
+
+
+def test_feature_windows_sort_the_lines_once(clean):
+    assert features.build_features(clean)._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+
+
+def test_csv_files_do_not_grow_with_the_table(spark, tmp_path):
+    rows = csv.ROWS_PER_FILE * 2 + 1
+    csv.write_csv(spark.range(0, rows, 1, 1), str(tmp_path / "ids"))
+    back = csv.read_csv(spark, str(tmp_path / "ids"), spark.range(1).schema)
+    assert len(back.inputFiles()) == 3 and back.distinct().count() == rows
+
+
+def test_dedupe_sorts_rows_once_unless_a_line_has_very_many_copies(spark, sf0001):
+    raw = tables.billing_raw(spark, sf0001)
+    few, many = cleanse.dedupe_billing_feed(raw), cleanse.dedupe_billing_feed(raw, many_copies=1)
+    sorts = [d._jdf.queryExecution().executedPlan().toString().count("Sort [") for d in (few, many)]
+    assert sorts == [1, 2]
+    assert rows_of_spark(few) == rows_of_spark(many)
