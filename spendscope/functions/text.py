@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A billing day is written yyyy-M-d: four-digit year, one- or two-digit
 # month and day. Other spellings (slashes, day first, padding) are rejected.
-BILLING_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+BILLING_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 # The Unicode White_Space characters: tab, line feed, vertical tab, form
 # feed, carriage return, space, next line, no-break space, ogham space mark,
@@ -24,13 +24,15 @@ def parse_billing_date(c) -> Column:
     """The billing day as a DATE, or NULL when it is not a real calendar day
     written as yyyy-M-d."""
     x = F.col(c) if isinstance(c, str) else c
-    return F.when(x.rlike(BILLING_DATE_PATTERN), F.try_to_date(x, "yyyy-M-d"))
+    return F.when(x.rlike(BILLING_DATE_PATTERN), x.try_cast("date"))
 
 
 def normalise_text(c) -> Column:
     """Strip leading and trailing Unicode white space and lower-case.
 
-    A character-set trim, not a regular expression: it scans each end once.
+    Most labels begin and end with a visible ASCII character and need no trim,
+    which compares characters one by one with the whole set.
     """
     x = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.trim(x, F.lit(UNICODE_WHITE_SPACE)))
+    bare = F.ascii(x).between(33, 126) & F.ascii(F.substring(x, -1, 1)).between(33, 126)
+    return F.lower(F.when(bare, x).otherwise(F.trim(x, F.lit(UNICODE_WHITE_SPACE))))
