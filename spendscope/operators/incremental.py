@@ -15,25 +15,40 @@ from pyspark.sql import functions as F
 from spendscope.operators import features, reports
 from spendscope.sources import store
 
+DAY_KEYS = ["resource_id", "date"]
+# Of two lines for the same day, the later one holds.
+ARRIVAL = ["ingested_at", "line_id"]
+
 
 def current_rows(rows: DataFrame) -> DataFrame:
     """One row per resource-day: the line with the latest ingested_at,
     ties going to the larger line_id. Identical re-deliveries count once.
 
     The choice is an aggregation, so each task reduces its lines to one
-    per resource-day before the shuffle.
+    per resource-day before the shuffle. Arrival leads the compared values, so
+    a line is carried once and not beside its own sort key.
     """
-    cols = rows.columns
     keyed = rows.where(F.col("resource_id").isNotNull())
-    best = F.max_by(F.struct(*cols), F.struct("ingested_at", "line_id"))
-    return keyed.groupBy("resource_id", "date").agg(best.alias("r")).select(*[F.col(f"r.{c}").alias(c) for c in cols])
+    others = [c for c in rows.columns if c not in (*DAY_KEYS, *ARRIVAL)]
+    best = keyed.groupBy(*DAY_KEYS).agg(F.max(F.struct(*ARRIVAL, *others)).alias("r"))
+    return best.select(*[F.col(c if c in DAY_KEYS else f"r.{c}").alias(c) for c in rows.columns])
+
+
+def newer_rows(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """The current rows of a batch of clean lines that a current-row table lacks
+    or has an older line for. Only keys and arrivals of the table are compared."""
+    stored = current.select(*DAY_KEYS, F.struct(*ARRIVAL).alias("_stored"))
+    rows = current_rows(batch.select(*current.columns)).join(stored, DAY_KEYS, "left")
+    newer = F.col("_stored").isNull() | (F.struct(*ARRIVAL) > F.col("_stored"))
+    return rows.where(newer).select(*current.columns)
 
 
 def merge_current_rows(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch of clean lines into a current-row table: matching
     resource-days are replaced by a later line, others are inserted.
     Merging the same batch again changes nothing."""
-    return current_rows(current.unionByName(batch.select(*current.columns)))
+    newer = newer_rows(current, batch)
+    return current.join(newer.select(*DAY_KEYS), DAY_KEYS, "left_anti").select(*current.columns).unionByName(newer)
 
 
 def refresh_monthly_summary(stored: DataFrame, history: DataFrame, new: DataFrame) -> DataFrame:

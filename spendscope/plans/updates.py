@@ -18,6 +18,9 @@ from spendscope.sources import store
 
 FEATURES = schemas.BILLING_FEATURES.fieldNames()
 
+# Resource-days with a replaced line that are sent to every task.
+BROADCAST_ROWS = 500_000
+
 
 def months_of(rows: DataFrame) -> list[tuple[int, int]]:
     """The months that rows lie in: no more than the calendar has."""
@@ -66,13 +69,26 @@ def update_features(root: str, history: DataFrame, new: DataFrame) -> DataFrame:
 
 def merge_billing_days(root: str, batch: DataFrame) -> DataFrame:
     """Merge a batch of clean lines into the stored ``current_billing_days``,
-    one current row per resource and day; returns the updated table."""
-    stored = store.read_published(batch.sparkSession, root, "current_billing_days").select(*batch.columns)
-    months = months_of(batch.where(F.col("resource_id").isNotNull()))
+    one current row per resource and day; returns the updated table.
+
+    Lines that the table lacks, or has an older line for, are written first.
+    Then only months with an older line are written again, without that line.
+    """
+    name = "current_billing_days"
+    stored = store.read_published(batch.sparkSession, root, name).select(*batch.columns)
+    newer = store.write_version(incremental.newer_rows(stored, batch), root, name, CLEAN_PARTITIONS)
+    months = months_of(newer.rows)
     if not months:
         return stored
-    rows = incremental.merge_current_rows(stored.where(_within(months)), batch)
-    return store.replace_partitions(rows, root, "current_billing_days", CLEAN_PARTITIONS, months, balance=False)
+    keys = incremental.DAY_KEYS
+    store.ensure_checkpoint_dir(batch.sparkSession)
+    older = stored.where(_within(months)).select(*keys, *CLEAN_PARTITIONS).join(newer.rows.select(*keys), keys, "left_semi")
+    older = older.checkpoint(eager=True)
+    gone = older.select(*keys)
+    gone = F.broadcast(gone) if older.count() <= BROADCAST_ROWS else gone
+    changed = months_of(older)
+    kept = stored.where(_within(changed)).join(gone, keys, "left_anti").select(*stored.columns)
+    return store.replace_partitions(kept, root, name, CLEAN_PARTITIONS, changed, balance=False, added=newer.folders)
 
 
 def reissue_month(root: str, month: tuple[int, int], lines: DataFrame) -> DataFrame:

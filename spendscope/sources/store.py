@@ -19,6 +19,7 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,8 +93,29 @@ def publish(
     return reader.load(path).select(*df.columns)
 
 
+class Written(NamedTuple):
+    """A version that is written but not published: its rows and the folders of its files."""
+
+    rows: DataFrame
+    folders: list[str]
+
+
+def write_version(df: DataFrame, root: str, name: str, partition_by: list[str]) -> Written:
+    """Write rows beside table ``name`` without changing what readers see."""
+    path = version_path(root, name, new_version())
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    rows = df.sparkSession.read.schema(df.schema).parquet(path)
+    return Written(rows.select(*df.columns), _folders(rows))
+
+
 def replace_partitions(
-    df: DataFrame, root: str, name: str, partition_by: list[str], replaced: list[tuple], balance: bool = True
+    df: DataFrame,
+    root: str,
+    name: str,
+    partition_by: list[str],
+    replaced: list[tuple],
+    balance: bool = True,
+    added: list[str] | None = None,
 ) -> DataFrame:
     """Publish a version of table ``name`` whose partitions ``replaced`` (one
     tuple of the whole-number values of ``partition_by`` each) hold the rows of
@@ -102,20 +124,18 @@ def replace_partitions(
     ``df`` has no rows of other partitions, and may have none of a replaced
     one. It may be computed from the current version, which stays as it is.
     Rows that tasks already share evenly need no ``balance``: that saves their
-    shuffle and gives each partition a file per task.
+    shuffle and gives each partition a file per task. ``added`` are folders of
+    ``write_version`` whose rows join the table, whatever their partition.
     """
     spark = df.sparkSession
     gone = {"/".join(f"{c}={v}" for c, v in zip(partition_by, values)) for values in replaced}
     kept = [f for f in _folders(read_published(spark, root, name)) if f.split("/", 1)[1] not in gone]
-    version = new_version()
-    path = version_path(root, name, version)
     # Few files for each partition, and no task that holds a large one whole.
     balanced = df.hint("rebalance", *partition_by) if balance else df
-    balanced.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
-    folders = kept + _folders(spark.read.schema(df.schema).parquet(path))
+    folders = kept + (added or []) + write_version(balanced, root, name, partition_by).folders
     if not folders:
         return publish(df.limit(0), root, name)
-    mark_published(spark, root, name, version, folders)
+    mark_published(spark, root, name, new_version(), folders)
     return read_published(spark, root, name).select(*df.columns)
 
 

@@ -90,6 +90,26 @@ def test_merged_days_equal_current_rows_and_keep_other_months(spark, clean, tmp_
         assert _files(spark, root, "current_billing_days") == before
 
 
+def test_a_merge_writes_only_what_it_changes(spark, tmp_path):
+    root, name = str(tmp_path), "current_billing_days"
+    schema = "resource_id string, date date, ingested_at timestamp, line_id long, cost_usd double, year int, month int"
+
+    def lines(*rows):
+        made = [(r, dt.date(2025, m, 1), dt.datetime(2025, m, day), n, float(n), 2025, m) for r, m, day, n in rows]
+        return spark.createDataFrame(made, schema)
+
+    store.publish(lines(("a", 1, 2, 1), ("a", 2, 2, 2)), root, name, partition_by=cleaning.CLEAN_PARTITIONS)
+    before = set(store.read_published(spark, root, name).inputFiles())
+    # A new resource in January, a restated day in February.
+    batch = lines(("b", 1, 3, 3), ("a", 2, 3, 4))
+    merged = updates.merge_billing_days(root, batch)
+    assert sorted(r["line_id"] for r in merged.collect()) == [1, 3, 4]
+    after = set(merged.inputFiles())
+    assert {f for f in before if "/month=1/" in f} <= after and not {f for f in before if "/month=2/" in f} & after
+    again = updates.merge_billing_days(root, batch)
+    assert set(again.inputFiles()) == after and rows_of_spark(again) == rows_of_spark(merged)
+
+
 def test_recomputed_features_reach_back_no_further_than_their_windows(spark):
     # "daily" has a line a day, "rare" one in January and one in April.
     days = [("daily", 2025, m) for m in range(1, 7) for _ in range(30)] + [("rare", 2025, 1), ("rare", 2025, 4)]
