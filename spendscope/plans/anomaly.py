@@ -129,9 +129,11 @@ def score_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score the resource vectors with the saved model of this data folder,
     fitting and saving one first only if none has been published."""
     root = store.dataset_root(spark, sf_dir)
+    # Stored once, so a first model is fitted on the rows that are then scored.
+    vec = store.publish(vectors(spark, sf_dir), root, "resource_vectors")
     if store.current_version(spark, root, MODEL_TABLE) is None:
-        detect_anomalies(spark, sf_dir)
-    return score_with_saved_model(vectors(spark, sf_dir), root)
+        detect(vec, root)
+    return score_with_saved_model(vec, root)
 
 
 def anomaly_watchlist(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -293,3 +293,17 @@ def test_saved_model_is_one_unit(spark, sf0001):
     before = anomaly.score_saved_model(spark, sf0001).orderBy("resource_id").collect()
     anomaly.scaler_stats(spark, sf0001)
     assert anomaly.score_saved_model(spark, sf0001).orderBy("resource_id").collect() == before
+
+
+def test_a_first_model_scores_the_vectors_it_was_fitted_on(spark, sf0001, tmp_path, monkeypatch):
+    built = []
+
+    def vectors(*args, made=anomaly.vectors):
+        built.append(args)
+        return made(*args)
+
+    monkeypatch.setattr(anomaly, "vectors", vectors)
+    monkeypatch.setattr(anomaly.store, "dataset_root", lambda *_: str(tmp_path))
+    scores = anomaly.score_saved_model(spark, sf0001)
+    assert scores.count() == anomaly.store.read_published(spark, str(tmp_path), "resource_vectors").count() > 0
+    assert len(built) == 1
