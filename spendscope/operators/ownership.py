@@ -34,17 +34,27 @@ def resource_history(current: DataFrame) -> DataFrame:
     ``valid_to`` is the day before the next version, NULL for the last one, and
     ``days`` the number of billed days.
     """
-    known = current.select("resource_id", "date", F.struct(*[last_known(c).alias(c) for c in TRACKED]).alias("known"))
-    before = F.lag("known").over(_by_day())
-    starts = known.withColumn("starts", (before.isNull() | (F.col("known") != before)).cast("int"))
-    versions = (
-        starts.withColumn("version", F.sum("starts").over(_by_day()).cast("int"))
-        .groupBy("resource_id", "version")
-        .agg(F.min("date").alias("valid_from"), F.count("*").alias("days"), F.any_value("known").alias("known"))
+    known = current.select(
+        "resource_id",
+        "date",
+        F.struct(*[last_known(c).alias(c) for c in TRACKED]).alias("known"),
+        F.row_number().over(_by_day()).alias("day"),
+        F.lead("date").over(_by_day()).isNull().alias("ends"),
     )
-    following = F.lead("valid_from").over(Window.partitionBy("resource_id").orderBy("version"))
+    before = F.lag("known").over(_by_day())
+    # Only the days on which a version starts and a resource's last day go on;
+    # all windows share one sort order.
+    edges = known.withColumn("starts", before.isNull() | (F.col("known") != before)).where("starts OR ends")
+    last = F.last(F.when(F.col("ends"), F.col("day"))).over(_by_day().rowsBetween(0, Window.unboundedFollowing))
+    versions = edges.withColumn("last", last).where("starts")
+    following = F.lead(F.struct("date", "day")).over(_by_day())
     return versions.select(
-        "resource_id", "version", "valid_from", F.date_sub(following, 1).alias("valid_to"), "days", "known.*"
+        "resource_id",
+        F.row_number().over(_by_day()).alias("version"),
+        F.col("date").alias("valid_from"),
+        F.date_sub(following["date"], 1).alias("valid_to"),
+        (F.coalesce(following["day"], F.col("last") + 1) - F.col("day")).cast("long").alias("days"),
+        "known.*",
     )
 
 

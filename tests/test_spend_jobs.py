@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from spendscope.operators import movements, ownership, planning
+from spendscope.plans import cleaning
 
 SCHEMA = (
     "line_id long, resource_id string, date date, year int, month int, company string, account_id string, "
@@ -101,3 +102,10 @@ def test_a_spike_is_over_a_fifth_more(spark, last, spikes):
     rows += [("a", days[-1], {"cost_usd": 0.5}), ("b", days[-1], {"cost_usd": last})]
     found = movements.spend_spikes(_bill(spark, rows)).collect()
     assert [(r.date, r.spend, r.usual_high, r.top_resource, r.top_increase) for r in found] == [(days[-1], 1.2001, 1.0, "b", 0.2001)] * spikes
+
+
+def test_resource_history_sorts_its_days_once(spark, sf0001):
+    days = cleaning.clean_rows(spark, sf0001).dropDuplicates(["resource_id", "date"]).localCheckpoint()
+    plan = ownership.resource_history(days)._jdf.queryExecution().executedPlan().toString()
+    plan = plan.split("== Initial Plan ==")[-1]
+    assert plan.count("Sort [") == 1 and "SortAggregate" not in plan
