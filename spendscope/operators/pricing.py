@@ -120,37 +120,33 @@ def resource_calendar(
 def billing_gaps(calendar: DataFrame, clean: DataFrame) -> DataFrame:
     """Days a catalogued resource should have been billed but was not.
 
-    Calendar days and billed days of a resource meet in one window ordered
-    by day, so a single shuffle by resource finds each gap and the last
-    billed day before it.
+    A resource's billed days are one number a month, with a bit for each day, so
+    they take little memory. The many calendar days are looked up there one by
+    one and need no sorting.
     """
-    # Distinct billed days: repeated lines collapse before the shuffle, so a
-    # resource's window holds at most two rows per calendar day.
-    billed = (
-        clean.where(F.col("resource_id").isNotNull())
-        .select("resource_id", "date")
-        .distinct()
-        .withColumn("_billed", F.lit(1))
-    )
-    days = calendar.select("resource_id", "date", F.lit(0).alias("_billed")).unionByName(billed)
-    by_resource = Window.partitionBy("resource_id")
-    upto = by_resource.orderBy("date").rangeBetween(Window.unboundedPreceding, 0)
-    billed_day = F.when(F.col("_billed") == 1, F.col("date"))
-    marked = days.select(
-        "*",
-        F.max(billed_day).over(by_resource).alias("_last"),
-        F.max(billed_day).over(upto).alias("_upto"),
-    )
-    return marked.where(
-        (F.col("_billed") == 0)
-        & (F.col("date") <= F.col("_last"))
-        & (F.col("_upto").isNull() | (F.col("_upto") < F.col("date")))
-    ).select(
-        "resource_id",
-        "date",
-        # on a gap day the last billed day so far is the one before it
-        F.datediff(F.col("date"), F.col("_upto")).cast("int").alias("days_since_previous"),
+    month = F.trunc("date", "month")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth("date") - 1)
+
+    def latest(month: Column, days: Column) -> Column:
+        return F.date_add(month, F.length(F.bin(days)) - 1)
+
+    months = (
+        clean.where(F.col("resource_id").isNotNull() & F.col("date").isNotNull())
+        .groupBy("resource_id", month.alias("month"))
+        .agg(F.bit_or(bit).alias("days"))
+    )
+    billed = months.groupBy("resource_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "days"))).alias("billed"),
+        F.max(latest(F.col("month"), F.col("days"))).alias("last"),
+    )
+    days = F.coalesce(F.try_element_at("billed", month), F.lit(0).cast("long"))
+    gaps = calendar.join(billed.hint("shuffle_hash"), "resource_id").where(
+        (F.col("date") <= F.col("last")) & (days.bitwiseAND(bit) == 0)
     )
+    this_month = days.bitwiseAND(bit - 1)
+    before = F.array_max(F.filter(F.map_keys("billed"), lambda m: m < month))
+    previous = F.when(this_month > 0, latest(month, this_month)).otherwise(latest(before, F.try_element_at("billed", before)))
+    return gaps.select("resource_id", "date", F.datediff("date", previous).cast("int").alias("days_since_previous"))
 
 
 def cost_reconciliation(priced: DataFrame) -> DataFrame:
