@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 
 from spendscope.functions import exact_mean, exact_sum, flag, half_even, scaled
 from spendscope.functions.quantiles import approximate_quantiles, exact_quantiles
+from spendscope.operators.features import BROADCAST_ROWS, LONGEST_WINDOW
 from spendscope.schemas import MODEL_FEATURES
+from spendscope.sources import store
 
 # Days before the latest day that still count as recent (31 dates in all).
 RECENT_DAYS = 30
+# Whole months before the recent ones in which most resources have the lines of
+# a full trailing window.
+MONTHS_BEFORE = 2
 
 ATTRIBUTES = ["company", "cloud_provider", "service", "environment", "team", "waste_label"]
 
@@ -50,6 +55,32 @@ def recent_window(features: DataFrame, as_of=None, days: int = RECENT_DAYS) -> D
     return features.where((F.col("date") >= first) & months)
 
 
+def lines_of_recent_window(lines: DataFrame, as_of, days: int = RECENT_DAYS, date: str = "date") -> DataFrame:
+    """The lines from which ``recent_window`` of the features up to ``as_of``
+    can be built: whole months, and for every recent row the lines that its
+    trailing windows look back on.
+
+    Resources with few lines in the months just before keep all their lines.
+    Lines that are not cleaned yet name their parsed ``date`` column.
+    """
+    store.ensure_checkpoint_dir(lines.sparkSession)
+    at, day = F.year(date) * 12 + F.month(date), F.date_sub(F.lit(as_of), days)
+    first = F.year(day) * 12 + F.month(day)
+    begin = first - MONTHS_BEFORE
+    counts = lines.groupBy("resource_id").agg(
+        F.count_if(at >= first).alias("recent"),
+        F.count_if((at >= begin) & (at < first)).alias("before"),
+        F.count_if(at < begin).alias("older"),
+    )
+    slow = counts.where("recent > 0 AND older > 0").where(F.col("before") < LONGEST_WINDOW - 1)
+    slow = slow.select("resource_id", F.lit(True).alias("_slow")).checkpoint(eager=True)
+    count = slow.count()
+    if not count:
+        return lines.where(at >= begin)
+    rows = lines.join(F.broadcast(slow) if count <= BROADCAST_ROWS else slow, "resource_id", "left")
+    return rows.where((at >= begin) | F.col("_slow")).select(*lines.columns)
+
+
 def _first_known(c: str) -> Column:
     """The value of ``c`` on the earliest row (by date, then line id) where it
     is not NULL; rows with NULL ordering are skipped by min_by."""

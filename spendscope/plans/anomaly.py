@@ -8,11 +8,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.operators import anomalies, iforest, reports
-from spendscope.plans.cleaning import BILLING_FEATURES_SQL, clean_rows, feature_rows
+from spendscope.operators import anomalies, cleanse, features, iforest, reports
+from spendscope.plans.cleaning import BILLING_FEATURES_SQL, feature_rows
 from spendscope.plans.sqltext import fixed
 from spendscope.schemas import MODEL_FEATURES
-from spendscope.sources import store
+from spendscope.sources import store, tables
 
 log = logging.getLogger(__name__)
 
@@ -24,9 +24,13 @@ SCORES_TABLE = "anomaly_scores"
 
 
 def recent_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Feature rows of the last dates; the latest one is read from the clean rows."""
-    billed = clean_rows(spark, sf_dir).where(F.col("resource_id").isNotNull())
-    return anomalies.recent_window(feature_rows(spark, sf_dir), billed.agg(F.max("date")).first()[0])
+    """Feature rows of the last dates. Only the lines they depend on are cleaned;
+    the latest date is read first."""
+    parsed = cleanse.parse_days(tables.billing_raw(spark, sf_dir))
+    billed = parsed.where(F.col("resource_id").isNotNull() & F.col("_day").isNotNull())
+    latest = billed.agg(F.max("_day")).first()[0]
+    lines = cleanse.clean_parsed(anomalies.lines_of_recent_window(billed, latest, date="_day"))
+    return anomalies.recent_window(features.build_features(lines), latest)
 
 
 def vectors(spark: SparkSession, sf_dir: str) -> DataFrame:

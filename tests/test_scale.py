@@ -7,8 +7,10 @@ import datetime as dt
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
-from spendscope.operators import pricing
+from spendscope.operators import anomalies, cleanse, features, pricing
+from tests.compare import rows_of_spark
 
 
 def _explained(df, mode: str) -> str:
@@ -25,6 +27,29 @@ def plain_plans(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
+def _clean(spark, days):
+    schema = "line_id long, date date, resource_id string, cost_usd double, usage_hours double, get_requests long"
+    rows = [(n, day, resource, float(n % 7), 24.0, n % 3) for n, (resource, day) in enumerate(days)]
+    df = spark.createDataFrame(rows, schema)
+    texts = {c: F.lit("a") for c in (*cleanse.TEXT_COLUMNS, "account_id", "instance_type")}
+    numbers = {c: F.lit(5.0) for c in ("storage_gb", "cpu_utilisation", "memory_utilisation", "waste_score")}
+    others = {"is_reserved": F.lit(False), "ingested_at": F.col("date").cast("timestamp")}
+    return cleanse.add_calendar(df.withColumns(texts | numbers | others))
+
+
+def test_recent_features_are_built_from_recent_lines(spark):
+    first, last = dt.date(2025, 1, 1), dt.date(2025, 8, 20)
+    every = [first + dt.timedelta(n) for n in range((last - first).days + 1)]
+    # "rare" has a line every twelve days, "gone" none of late.
+    days = [("daily", d) for d in every] + [("rare", d) for d in every[::12]] + [("gone", d) for d in every[:60]]
+    clean = _clean(spark, days)
+    lines = anomalies.lines_of_recent_window(clean, last)
+    begins = {r["resource_id"]: r["begin"] for r in lines.groupBy("resource_id").agg(F.min("date").alias("begin")).collect()}
+    assert begins == {"daily": dt.date(2025, 5, 1), "rare": first}
+    wanted = anomalies.recent_window(features.build_features(clean), last)
+    assert rows_of_spark(anomalies.recent_window(features.build_features(lines), last)) == rows_of_spark(wanted)
+
+
 def test_gaps_are_found_without_sorting_the_calendar(spark, plain_plans):
     d = dt.date
     calendar = spark.createDataFrame(
