@@ -57,12 +57,8 @@ def half_even_quotient(num: Column, den: Column) -> Column:
     """
     r = F.pmod(num, den)
     q = F.call_function("div", num - r, den)
-    twice = r * F.lit(2)
-    return (
-        F.when(twice > den, q + F.lit(1))
-        .when((twice == den) & (F.pmod(q, F.lit(2)) == F.lit(1)), q + F.lit(1))
-        .otherwise(q)
-    )
+    # One short expression: Java leaves very long generated code uncompiled.
+    return q + flag(r * F.lit(2) + F.pmod(q, F.lit(2)) > den)
 
 
 def exact_sum(scaled_sum: Column, scale: int) -> Column:

@@ -5,11 +5,13 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from spendscope.operators import anomalies, cleanse, features, pricing
+from spendscope.plans import cleaning
 from tests.compare import rows_of_spark
 
 
@@ -27,6 +29,11 @@ def plain_plans(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
+def test_generated_feature_code_is_short_enough_for_java_to_compile(spark, sf0001, plain_plans):
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", _explained(cleaning.feature_rows(spark, sf0001), "codegen"))
+    assert sizes and max(map(int, sizes)) < 8000
+
+
 def _clean(spark, days):
     schema = "line_id long, date date, resource_id string, cost_usd double, usage_hours double, get_requests long"
     rows = [(n, day, resource, float(n % 7), 24.0, n % 3) for n, (resource, day) in enumerate(days)]
