@@ -18,6 +18,8 @@ from spendscope.sources import store
 DAY_KEYS = ["resource_id", "date"]
 # Of two lines for the same day, the later one holds.
 ARRIVAL = ["ingested_at", "line_id"]
+# Lines of one resource from which on its days are combined before a shuffle.
+MANY_LINES = 100_000
 
 
 def current_rows(rows: DataFrame) -> DataFrame:
@@ -34,6 +36,20 @@ def current_rows(rows: DataFrame) -> DataFrame:
     return best.select(*[F.col(c if c in DAY_KEYS else f"r.{c}").alias(c) for c in rows.columns])
 
 
+def current_rows_by_resource(rows: DataFrame, many_lines: int = MANY_LINES) -> DataFrame:
+    """``current_rows`` with all days of a resource in one task, so that windows
+    over its days need no other shuffle.
+
+    Mostly resources have few lines, and lines are sorted only once, after
+    their shuffle. If one has very many, each task first reduces its lines to one
+    per resource-day; the calendar then bounds a resource's rows.
+    """
+    lines = rows.groupBy("resource_id").agg(F.count(F.lit(1)).alias("n"))
+    if lines.agg(F.max("n") > many_lines).first()[0]:
+        return current_rows(rows).repartition("resource_id")
+    return current_rows(rows.repartition("resource_id"))
+
+
 def newer_rows(current: DataFrame, batch: DataFrame) -> DataFrame:
     """The current rows of a batch of clean lines that a current-row table lacks
     or has an older line for. Only keys and arrivals of the table are compared."""

@@ -151,28 +151,31 @@ def spend_spikes(current: DataFrame) -> DataFrame:
     ``top_increase`` is that resource's cost less its mean over the four days;
     a day without a row counts as 0. The first 28 days of a series are not judged.
     """
-    day = F.unix_date("date")
     costs = current.filter("company IS NOT NULL AND service IS NOT NULL").select(
-        "company", "service", "resource_id", "date", day.alias("day"), _cost().alias("cost")
+        "company", "service", "resource_id", "date", _cost().alias("cost")
     )
 
-    def on_days_before(keys: list[str], value: str) -> list[Column]:
-        by_day = Window.partitionBy(*keys).orderBy("day")
-        return [F.coalesce(F.sum(value).over(by_day.rangeBetween(-n, -n)), F.lit(0).cast("long")) for n in WEEKS_BEFORE]
+    def on_days_before(value: str, keys: str) -> list[Column]:
+        frames = [f"PARTITION BY {keys} ORDER BY date RANGE BETWEEN {n} PRECEDING AND {n} PRECEDING" for n in WEEKS_BEFORE]
+        return [F.expr(f"first({value}) OVER ({frame})") for frame in frames]
 
-    before = on_days_before(["company", "service", "resource_id"], "cost")
+    # A resource has one row a day, which may belong to another series than the present one.
+    rows_before = on_days_before("struct(company, service, cost)", "resource_id")
+    same = [(old["company"] == F.col("company")) & (old["service"] == F.col("service")) for old in rows_before]
+    before = [F.when(alike, old["cost"]).otherwise(F.lit(0).cast("long")) for alike, old in zip(same, rows_before)]
     # The rise times four is whole; its negative makes the least pair the top one.
     least = F.struct((sum(before[1:], before[0]) - 4 * F.col("cost")).alias("fall"), F.col("resource_id"))
     series = (
         costs.withColumn("least", least)
-        .groupBy("company", "service", "date", "day")
+        .groupBy("company", "service", "date")
         .agg(F.sum("cost").alias("spend"), F.min("least").alias("top"))
     )
+    spend_before = [F.coalesce(spend, F.lit(0).cast("long")) for spend in on_days_before("spend", "company, service")]
     judged = series.select(
         "*",
-        F.greatest(*on_days_before(["company", "service"], "spend")).alias("high"),
-        F.min("day").over(Window.partitionBy("company", "service")).alias("first"),
-    ).filter((F.col("day") >= F.col("first") + WEEKS_BEFORE[-1]) & (5 * F.col("spend") > 6 * F.col("high")))
+        F.greatest(*spend_before).alias("high"),
+        F.min("date").over(Window.partitionBy("company", "service")).alias("first"),
+    ).filter((F.col("date") >= F.date_add("first", WEEKS_BEFORE[-1])) & (5 * F.col("spend") > 6 * F.col("high")))
     return judged.select(
         "company",
         "service",

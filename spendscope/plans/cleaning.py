@@ -33,7 +33,7 @@ def feature_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 def current_days(spark: SparkSession, sf_dir: str, columns: list[str]) -> DataFrame:
     """The current clean row of each resource and day, cut to its date,
     resource and ``columns`` before rows are shuffled."""
-    return incremental.current_rows(_billed(spark, sf_dir, columns))
+    return incremental.current_rows_by_resource(_billed(spark, sf_dir, columns))
 
 
 def recent_days(spark: SparkSession, sf_dir: str, columns: list[str]) -> DataFrame:

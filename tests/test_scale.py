@@ -10,8 +10,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from spendscope.operators import anomalies, cleanse, features, pricing
-from spendscope.plans import cleaning
+from spendscope.operators import anomalies, cleanse, features, incremental, pricing
+from spendscope.plans import cleaning, movements
 from tests.compare import rows_of_spark
 
 
@@ -70,3 +70,18 @@ def test_gaps_are_found_without_sorting_the_calendar(spark, plain_plans):
     wanted += [("a", d(2025, 2, n), n - 4) for n in range(5, 29)]
     assert sorted(map(tuple, gaps.collect()), key=str) == sorted(wanted, key=str)
     assert "Sort" not in _explained(gaps, "simple")
+
+
+def test_spikes_sort_lines_only_after_their_shuffle(spark, sf0001, plain_plans):
+    plan = _explained(movements.spend_spikes(spark, sf0001), "simple")
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert "Sort" not in plan.split("Exchange hashpartitioning(resource_id")[-1]
+
+
+def test_days_of_resources_with_many_lines_are_the_same(spark):
+    days = [("a", dt.date(2025, 1, 1 + n % 3)) for n in range(9)] + [("b", dt.date(2025, 1, 1)), (None, dt.date(2025, 1, 1))]
+    clean = _clean(spark, days)
+    wanted = rows_of_spark(incremental.current_rows(clean))
+    assert len(wanted) == 4
+    for many_lines in (8, 9):
+        assert rows_of_spark(incremental.current_rows_by_resource(clean, many_lines)) == wanted

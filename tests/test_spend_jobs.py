@@ -104,6 +104,14 @@ def test_a_spike_is_over_a_fifth_more(spark, last, spikes):
     assert [(r.date, r.spend, r.usual_high, r.top_resource, r.top_increase) for r in found] == [(days[-1], 1.2001, 1.0, "b", 0.2001)] * spikes
 
 
+def test_a_resource_that_changes_service_rises_from_nothing(spark):
+    days = _days("2025-01-01", 29)
+    rows = [("a", day, {"service": "s3", "cost_usd": 5.0}) for day in days[:-1]] + [("b", day, {}) for day in days]
+    rows += [("a", days[-1], {"cost_usd": 2.0})]
+    found = movements.spend_spikes(_bill(spark, rows)).collect()
+    assert [(r.service, r.date, r.spend, r.usual_high, r.top_resource, r.top_increase) for r in found] == [("ec2", days[-1], 3.0, 1.0, "a", 2.0)]
+
+
 def test_resource_history_sorts_its_days_once(spark, sf0001):
     days = cleaning.clean_rows(spark, sf0001).dropDuplicates(["resource_id", "date"]).localCheckpoint()
     plan = ownership.resource_history(days)._jdf.queryExecution().executedPlan().toString()
