@@ -200,6 +200,18 @@ def anomaly_by_label(scores: DataFrame, vectors: DataFrame | None = None) -> Dat
     )
 
 
+def lines_of_flagged(lines: DataFrame, scores: DataFrame) -> DataFrame:
+    """All lines of the resources that ``scores`` flags.
+
+    They are counted for query listeners. Spark moves no later filter before a
+    count, so filters on cleaned text work on these lines only.
+    """
+    flagged = scores.where(F.col("is_anomaly") == 1).select("resource_id")
+    few = flagged.count() <= BROADCAST_ROWS
+    found = lines.join(F.broadcast(flagged) if few else flagged, "resource_id", "left_semi").select(*lines.columns)
+    return found.observe("flagged", F.count(F.lit(1)).alias("lines"))
+
+
 def anomaly_watchlist(scores: DataFrame, waste: DataFrame) -> DataFrame:
     """Flagged resources with their summed estimated monthly savings,
     strangest first."""

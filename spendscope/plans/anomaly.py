@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.operators import anomalies, cleanse, features, iforest, reports
-from spendscope.plans.cleaning import BILLING_FEATURES_SQL, feature_rows
+from spendscope.plans.cleaning import BILLING_FEATURES_SQL
 from spendscope.plans.sqltext import fixed
 from spendscope.schemas import MODEL_FEATURES
 from spendscope.sources import store, tables
@@ -141,9 +141,12 @@ def score_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def anomaly_watchlist(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Flagged resources with their estimated monthly savings."""
+    """Flagged resources with their estimated monthly savings. Only their lines
+    are cleaned for the savings; most resources are not flagged."""
     scores = detect_anomalies(spark, sf_dir)
-    return anomalies.anomaly_watchlist(scores, reports.waste_summary(feature_rows(spark, sf_dir)))
+    lines = anomalies.lines_of_flagged(tables.billing_raw(spark, sf_dir), scores)
+    waste = reports.waste_summary(features.build_features(cleanse.clean_billing(lines)))
+    return anomalies.anomaly_watchlist(scores, waste)
 
 
 # ---------------------------------------------------------------- SQL ----

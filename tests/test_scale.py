@@ -10,7 +10,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from spendscope.operators import anomalies, cleanse, features, incremental, pricing
+from spendscope import schemas
+from spendscope.operators import anomalies, cleanse, features, incremental, pricing, reports
 from spendscope.plans import cleaning, movements
 from tests.compare import rows_of_spark
 
@@ -85,3 +86,13 @@ def test_days_of_resources_with_many_lines_are_the_same(spark):
     assert len(wanted) == 4
     for many_lines in (8, 9):
         assert rows_of_spark(incremental.current_rows_by_resource(clean, many_lines)) == wanted
+
+
+def test_savings_of_flagged_resources_clean_only_their_lines(spark, plain_plans):
+    lines = _clean(spark, [(r, dt.date(2025, 1, n)) for r in "abc" for n in (1, 2)]).select(*[f.name for f in schemas.RAW_BILLING])
+    raw = lines.withColumn("date", F.col("date").cast("string"))
+    scores = spark.createDataFrame([("a", 1), ("b", 0)], "resource_id string, is_anomaly int")
+    flagged = anomalies.lines_of_flagged(raw, scores)
+    assert [r["resource_id"] for r in flagged.collect()] == ["a", "a"]
+    plan = _explained(reports.waste_summary(cleanse.clean_billing(flagged).withColumns({c: F.lit(0) for c in ("zombie_signal", "overprov_signal", "weekend_cost")})), "simple")
+    assert "lower(" in plan and "lower(" not in plan.split("CollectMetrics")[-1]
